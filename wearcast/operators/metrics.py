@@ -83,15 +83,19 @@ def cascade(rows: DataFrame) -> DataFrame:
     return rows.withColumn("gate_fires", fires).withColumn("prediction", pred.cast("int"))
 
 
-def stage_rows(rows: DataFrame, by=CONFIG) -> DataFrame:
+def failed_configs(scores: DataFrame) -> DataFrame:
+    """Per configuration, 1 when any of its rows lacks a second-stage class."""
+    return scores.groupBy(*CONFIG).agg(F.max(F.col("refiner_class").isNull().cast("int")).alias("_failed"))
+
+
+def stage_rows(rows: DataFrame, failed: DataFrame, by=CONFIG) -> DataFrame:
     """Truth and prediction of the three stages, one row per (test row, stage).
 
-    A configuration with any missing second-stage class has no multiclass or
-    combined rows.
+    A configuration with any missing second-stage class (``failed``) has no
+    multiclass or combined rows.
     """
     by = list(by)
-    failed = rows.groupBy(*CONFIG).agg(F.max(F.col("refiner_class").isNull().cast("int")).alias("_failed"))
-    r = cascade(rows).join(failed, list(CONFIG))
+    r = cascade(rows).join(failed, list(CONFIG), "left").fillna({"_failed": 0})
     ok = F.col("_failed") == 0
     pos = is_positive()
     stages = F.array(

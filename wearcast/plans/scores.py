@@ -24,7 +24,7 @@ def _test_rows(scores: DataFrame) -> DataFrame:
 
 
 def _cells(scores: DataFrame, by=M.CONFIG) -> DataFrame:
-    return M.cells(M.stage_rows(_test_rows(scores), by), by)
+    return M.cells(M.stage_rows(_test_rows(scores), M.failed_configs(scores), by), by)
 
 
 def calibrate_thresholds(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +47,7 @@ def confusion_matrices(spark: SparkSession, root: str) -> DataFrame:
 def _cohort_results(scores: DataFrame) -> DataFrame:
     thresholds = _thresholds(scores)
     test = M.with_thresholds(scores, thresholds)
-    c = M.cells(M.stage_rows(test), M.CONFIG)
+    c = M.cells(M.stage_rows(test, M.failed_configs(scores)), M.CONFIG)
     wide = M.cohort_metrics(c)
     configs = test.groupBy(*M.CONFIG).agg(F.first("threshold").alias("binary_threshold"))
     cols = [f"{s}_{m}" for s in M.STAGES for m in M.METRIC_NAMES]
@@ -178,3 +178,176 @@ def approx_score_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
         F.count(F.lit(1)).alias("n_rows"),
         F.percentile_approx("gate_score", qs, accuracy).alias("deciles"),
     )
+
+
+# DuckDB statements stating what the jobs above return, over the tables
+# registered as views under their own names.  Tests compare each job with them.
+
+_CFG = "run_name, sample_rate, window_minutes, cohort"
+
+_THRESHOLDS_CTE = f"""
+cand AS (SELECT i, i * ((CAST(0.9 AS DOUBLE) - CAST(0.1 AS DOUBLE)) / 40) + CAST(0.1 AS DOUBLE) AS t FROM range(41) r(i)),
+val AS (SELECT * FROM model_scores WHERE split = 'validation'),
+vg AS (SELECT {_CFG}, count(*) AS n, count(*) FILTER (WHERE label < 13) AS npos FROM val GROUP BY ALL),
+vc AS (SELECT {_CFG}, cand.i, cand.t, count(*) FILTER (WHERE gate_score >= cand.t) AS k
+       FROM val CROSS JOIN cand GROUP BY ALL),
+vr AS (SELECT vc.*, vg.n, vg.npos,
+         row_number() OVER (PARTITION BY {_CFG} ORDER BY abs(vc.k / vg.n - vg.npos / vg.n), vc.i) AS rn
+       FROM vc JOIN vg USING ({_CFG})),
+thresholds AS (SELECT {_CFG}, t AS threshold, n AS n_rows, npos / n AS positive_rate, k / n AS predicted_rate
+               FROM vr WHERE rn = 1)"""
+
+THRESHOLDS_SQL = f"WITH {_THRESHOLDS_CTE}\nSELECT * FROM thresholds"
+
+_STAGES_CTE = f"""{_THRESHOLDS_CTE},
+failed AS (SELECT {_CFG}, bool_or(refiner_class IS NULL) AS failed FROM model_scores GROUP BY ALL),
+test AS (SELECT s.*, th.threshold, f.failed FROM model_scores s
+         LEFT JOIN thresholds th USING ({_CFG}) JOIN failed f USING ({_CFG}) WHERE s.split = 'test'),
+st AS (
+  SELECT {_CFG}, 'binary' AS stage, CAST(label < 13 AS INTEGER) AS truth,
+         CAST(gate_score >= threshold AS INTEGER) AS prediction FROM test
+  UNION ALL
+  SELECT {_CFG}, 'multiclass', label, refiner_class FROM test WHERE NOT failed AND label < 13
+  UNION ALL
+  SELECT {_CFG}, 'combined', label,
+         CASE WHEN gate_score >= threshold THEN refiner_class WHEN gate_score < threshold THEN 13 END
+  FROM test WHERE NOT failed),
+cells AS (SELECT {_CFG}, stage, truth, prediction, count(*) AS n FROM st GROUP BY ALL)"""
+
+CASCADE_SQL = f"""
+WITH {_THRESHOLDS_CTE}
+SELECT score_id, {_CFG}, label, threshold, gate_score >= threshold AS gate_fires,
+  CASE WHEN gate_score >= threshold THEN refiner_class WHEN gate_score < threshold THEN 13 END AS prediction
+FROM model_scores s LEFT JOIN thresholds th USING ({_CFG}) WHERE split = 'test'
+"""
+
+CONFUSION_CELLS_SQL = f"""
+WITH {_STAGES_CTE}
+SELECT {_CFG}, stage, truth, prediction, n,
+  100.0 * n / sum(n) OVER (PARTITION BY {_CFG}, stage, truth) AS pct
+FROM cells
+"""
+
+
+def _metric_sql(key: str, cells: str, weights: dict[str, str], f1_avg: dict[str, str],
+                plain_pr: bool) -> str:
+    """Metrics per (key, stage) from a cells relation, as one SELECT."""
+    w_cases = " ".join(
+        f"WHEN '{st}' THEN {expr}" for st, expr in weights.items()
+    )
+    f1_cases = " ".join(
+        f"WHEN '{st}' THEN {'f1_c1' if avg == 'class1' else 'f1_sup'}" for st, avg in f1_avg.items()
+    )
+    pr = (
+        "pu.prec_sup AS precision, pu.rec_sup AS recall"
+        if plain_pr else
+        "CASE m.stage WHEN 'binary' THEN m.prec_c1 ELSE m.prec_sup END AS precision, "
+        "CASE m.stage WHEN 'binary' THEN m.rec_c1 ELSE m.rec_sup END AS recall"
+    )
+    return f"""
+wc AS (SELECT {key}, stage, truth, sum(n) AS n_c FROM {cells} GROUP BY ALL),
+wt AS (SELECT *, CASE stage {w_cases} ELSE 1.0 END AS weight FROM (
+         SELECT *, sum(n_c) OVER (PARTITION BY {key}, stage) AS n_all,
+                count(*) OVER (PARTITION BY {key}, stage) AS k_all,
+                sum(n_c) OVER (PARTITION BY {key}, stage, truth < 13) AS n_grp FROM wc)),
+sc AS (SELECT c.*, c.n * wt.weight AS v, CAST(c.n AS DOUBLE) AS u FROM {cells} c JOIN wt USING ({key}, stage, truth)
+       WHERE c.prediction IS NOT NULL),
+pcw AS (SELECT {key}, stage, k, sum(t) AS t, sum(p) AS p, sum(d) AS d FROM (
+          SELECT {key}, stage, truth AS k, v AS t, 0.0 AS p, CASE WHEN truth = prediction THEN v ELSE 0.0 END AS d FROM sc
+          UNION ALL SELECT {key}, stage, prediction, 0.0, v, 0.0 FROM sc) GROUP BY ALL),
+pcu AS (SELECT {key}, stage, k, sum(t) AS t, sum(p) AS p, sum(d) AS d FROM (
+          SELECT {key}, stage, truth AS k, u AS t, 0.0 AS p, CASE WHEN truth = prediction THEN u ELSE 0.0 END AS d FROM sc
+          UNION ALL SELECT {key}, stage, prediction, 0.0, u, 0.0 FROM sc) GROUP BY ALL),
+m AS (SELECT {key}, stage, sum(t) AS s, sum(d) AS c, sum(p * t) AS pt, sum(p * p) AS pp, sum(t * t) AS tt,
+        coalesce(sum(t * coalesce(d / nullif(p, 0), 0)) / nullif(sum(t), 0), 0) AS prec_sup,
+        coalesce(sum(t * coalesce(d / nullif(t, 0), 0)) / nullif(sum(t), 0), 0) AS rec_sup,
+        coalesce(sum(t * coalesce(2 * d / nullif(t + p, 0), 0)) / nullif(sum(t), 0), 0) AS f1_sup,
+        coalesce(sum(CASE WHEN k = 1 THEN coalesce(d / nullif(p, 0), 0) END), 0) AS prec_c1,
+        coalesce(sum(CASE WHEN k = 1 THEN coalesce(d / nullif(t, 0), 0) END), 0) AS rec_c1,
+        coalesce(sum(CASE WHEN k = 1 THEN coalesce(2 * d / nullif(t + p, 0), 0) END), 0) AS f1_c1
+      FROM pcw GROUP BY ALL),
+pu AS (SELECT {key}, stage,
+        coalesce(sum(t * coalesce(d / nullif(p, 0), 0)) / nullif(sum(t), 0), 0) AS prec_sup,
+        coalesce(sum(t * coalesce(d / nullif(t, 0), 0)) / nullif(sum(t), 0), 0) AS rec_sup
+      FROM pcu GROUP BY ALL),
+metrics AS (
+  SELECT m.{key.replace(', ', ', m.')}, m.stage,
+    coalesce(m.c / nullif(m.s, 0), 0) AS accuracy, {pr},
+    CASE m.stage {f1_cases} END AS f1,
+    CASE WHEN (m.s * m.s - m.pp) * (m.s * m.s - m.tt) > 0
+         THEN (m.c * m.s - m.pt) / sqrt((m.s * m.s - m.pp) * (m.s * m.s - m.tt)) ELSE 0 END AS mcc
+  FROM m JOIN pu USING ({key}, stage))"""
+
+
+def _wide_sql(key: str, base: str, extra: str = "") -> str:
+    cols = []
+    for st in ("binary", "multiclass", "combined"):
+        for mname in ("accuracy", "precision", "recall", "f1", "mcc"):
+            cols.append(f"{st[0]}.{mname} AS {st}_{mname}")
+    joins = " ".join(
+        f"LEFT JOIN (SELECT * FROM metrics WHERE stage = '{st}') {st[0]} USING ({key})"
+        for st in ("binary", "multiclass", "combined")
+    )
+    return f"SELECT {key}{extra}, {', '.join(cols)} FROM {base} {joins}"
+
+
+_BALANCED = "n_all / (k_all * n_c)"
+_GROUP = "n_all / (2 * n_grp)"
+
+COHORT_RESULTS_SQL = (
+    f"WITH {_STAGES_CTE},"
+    + _metric_sql(_CFG, "cells", {"binary": _BALANCED, "combined": _GROUP},
+                  {"binary": "class1", "multiclass": "support", "combined": "support"}, plain_pr=False)
+    + f",\nbase AS (SELECT {_CFG}, any_value(threshold) AS binary_threshold FROM test GROUP BY ALL)\n"
+    + _wide_sql(_CFG, "base", ", binary_threshold")
+)
+
+_POOL = "run_name, sample_rate, window_minutes"
+
+POOLED_RESULTS_SQL = (
+    f"WITH {_STAGES_CTE},\n"
+    f"pcells AS (SELECT {_POOL}, stage, truth, prediction, sum(n) AS n FROM cells GROUP BY ALL),"
+    + _metric_sql(_POOL, "pcells", {"binary": _BALANCED, "multiclass": _BALANCED, "combined": _GROUP},
+                  {"binary": "class1", "multiclass": "support", "combined": "support"}, plain_pr=True)
+    + f",\nbase AS (SELECT DISTINCT {_POOL} FROM test)\n"
+    + _wide_sql(_POOL, "base")
+)
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH cand AS (SELECT i, i * ((CAST(0.9 AS DOUBLE) - CAST(0.1 AS DOUBLE)) / 40) + CAST(0.1 AS DOUBLE) AS t FROM range(41) r(i)),
+x AS (
+  SELECT {_CFG}, CAST(cand.i AS INTEGER) AS i, cand.t AS threshold,
+    count(*) FILTER (WHERE label < 13 AND gate_score >= cand.t) AS tp,
+    count(*) FILTER (WHERE label >= 13 AND gate_score >= cand.t) AS fp,
+    count(*) FILTER (WHERE label < 13 AND gate_score < cand.t) AS fn,
+    count(*) FILTER (WHERE label >= 13 AND gate_score < cand.t) AS tn
+  FROM model_scores CROSS JOIN cand WHERE split = 'test' GROUP BY ALL)
+SELECT *, coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+  CASE WHEN (tp + fp) * (tp + fn) * (tn + fp) * (tn + fn) > 0
+       THEN (tp * tn - fp * fn) / sqrt(CAST((tp + fp) AS DOUBLE) * (tp + fn) * (tn + fp) * (tn + fn)) ELSE 0 END AS mcc
+FROM x
+"""
+
+CONFIGURATION_STATUS_SQL = f"""
+SELECT {_CFG},
+  CASE WHEN count(*) FILTER (WHERE split = 'validation') = 0 THEN 'no_validation'
+       WHEN count(*) FILTER (WHERE split = 'test') = 0 THEN 'no_test'
+       WHEN count(*) FILTER (WHERE split = 'test' AND label < 13) = 0 THEN 'no_positives'
+       WHEN count(*) FILTER (WHERE refiner_class IS NULL) > 0 THEN 'second_stage_failed'
+       ELSE 'ok' END AS status,
+  count(*) FILTER (WHERE split = 'validation') AS n_validation,
+  count(*) FILTER (WHERE split = 'test') AS n_test,
+  count(*) FILTER (WHERE split = 'test' AND label < 13) AS n_positive_test
+FROM model_scores GROUP BY ALL
+"""
+
+SCORE_CLASS_WEIGHTS_SQL = f"""
+WITH k AS (
+  SELECT {_CFG}, 'binary' AS kind, CAST(label < 13 AS INTEGER) AS class_value FROM model_scores WHERE split = 'test'
+  UNION ALL SELECT {_CFG}, 'multiclass', label FROM model_scores WHERE split = 'test' AND label < 13
+  UNION ALL SELECT {_CFG}, 'group', CAST(label < 13 AS INTEGER) FROM model_scores WHERE split = 'test'),
+c AS (SELECT {_CFG}, kind, class_value, count(*) AS n_rows FROM k GROUP BY ALL)
+SELECT *, sum(n_rows) OVER (PARTITION BY {_CFG}, kind)
+  / (CASE WHEN kind = 'group' THEN 2 ELSE count(*) OVER (PARTITION BY {_CFG}, kind) END * n_rows) AS weight
+FROM c
+"""
