@@ -126,3 +126,77 @@ def second_stage_wins(spark: SparkSession, root: str) -> DataFrame:
     rows = _log(spark, root).filter(F.col("scope") == "cohort")
     return rows.groupBy("run_name", "sample_rate", "multiclass_model").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("multiclass_mcc").alias("mean_multiclass_mcc"))
+
+
+# DuckDB statements stating what the jobs above return, over the tables
+# registered as views under their own names.  Tests compare each job with them.
+
+DISTINCT_RESULTS_SQL = "SELECT *, count(*) AS n_copies FROM experiment_log GROUP BY ALL"
+
+_DEDUPED = "d AS (SELECT DISTINCT * FROM experiment_log)"
+
+_BEST_LONG = """
+long AS (
+  SELECT 'binary' AS stage, *, binary_mcc AS mcc, binary_accuracy AS accuracy FROM rows
+  UNION ALL SELECT 'multiclass', *, multiclass_mcc, multiclass_accuracy FROM rows
+  UNION ALL SELECT 'combined', *, combined_mcc, combined_accuracy FROM rows),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY stage ORDER BY mcc DESC,
+    CAST(replace(sample_rate, 'Hz', '') AS DOUBLE), window_minutes, run_name, cohort NULLS LAST) AS rn
+  FROM long WHERE mcc IS NOT NULL)"""
+
+BEST_CONFIGURATION_SQL = f"""
+WITH {_DEDUPED}, rows AS (SELECT * FROM d WHERE scope = 'cohort'), {_BEST_LONG}
+SELECT stage, run_name, cohort, sample_rate, window_minutes, binary_model, multiclass_model, mcc, accuracy
+FROM ranked WHERE rn = 1
+"""
+
+BEST_POOLED_CONFIGURATION_SQL = f"""
+WITH {_DEDUPED}, rows AS (SELECT * FROM d WHERE scope = 'pooled'), {_BEST_LONG}
+SELECT stage, run_name, sample_rate, window_minutes, binary_model, multiclass_model, mcc, accuracy
+FROM ranked WHERE rn = 1
+"""
+
+BEST_MODEL_PER_CONFIG_SQL = f"""
+WITH {_DEDUPED}, rows AS (SELECT * FROM d WHERE scope = 'cohort'),
+long AS (
+  SELECT run_name, sample_rate, window_minutes, 'binary' AS stage, cohort, binary_model AS model, binary_mcc AS mcc FROM rows
+  UNION ALL SELECT run_name, sample_rate, window_minutes, 'multiclass', cohort, multiclass_model, multiclass_mcc FROM rows
+  UNION ALL SELECT run_name, sample_rate, window_minutes, 'combined', cohort,
+    concat_ws('+', binary_model, multiclass_model), combined_mcc FROM rows),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY run_name, sample_rate, window_minutes, stage
+                                         ORDER BY mcc DESC, cohort NULLS LAST) AS rn
+           FROM long WHERE mcc IS NOT NULL)
+SELECT run_name, sample_rate, window_minutes, stage, cohort, model, mcc FROM ranked WHERE rn = 1
+"""
+
+RESULT_SURFACE_SQL = f"""
+WITH {_DEDUPED},
+g AS (
+  SELECT run_name, CAST(replace(sample_rate, 'Hz', '') AS DOUBLE) AS hz, window_minutes,
+    first(binary_mcc) FILTER (WHERE binary_mcc IS NOT NULL) AS binary_mcc,
+    first(multiclass_mcc) FILTER (WHERE multiclass_mcc IS NOT NULL) AS multiclass_mcc,
+    first(combined_mcc) FILTER (WHERE combined_mcc IS NOT NULL) AS combined_mcc
+  FROM d WHERE scope = 'pooled'
+    AND CAST(replace(sample_rate, 'Hz', '') AS DOUBLE) IN (0.5, 1, 2)
+    AND window_minutes IN (15, 30, 45, 60, 75, 90, 105, 120, 135, 150, 165, 180)
+  GROUP BY ALL)
+SELECT *,
+  min(least(binary_mcc, multiclass_mcc, combined_mcc)) OVER (PARTITION BY run_name) AS mcc_min,
+  max(greatest(binary_mcc, multiclass_mcc, combined_mcc)) OVER (PARTITION BY run_name) AS mcc_max
+FROM g
+"""
+
+COMPARE_RUNS_SQL = f"""
+WITH {_DEDUPED}, p AS (SELECT * FROM d WHERE scope = 'pooled' AND combined_mcc IS NOT NULL)
+SELECT sample_rate, window_minutes, run_name, combined_mcc, binary_model, binary_size_kb,
+  CAST(dense_rank() OVER (PARTITION BY sample_rate, window_minutes ORDER BY combined_mcc DESC) AS INTEGER) AS rank,
+  max(combined_mcc) OVER (PARTITION BY sample_rate, window_minutes) - combined_mcc AS gap_to_best
+FROM p
+"""
+
+SECOND_STAGE_WINS_SQL = f"""
+WITH {_DEDUPED}
+SELECT run_name, sample_rate, multiclass_model, count(*) AS n_rows, avg(multiclass_mcc) AS mean_multiclass_mcc
+FROM d WHERE scope = 'cohort' GROUP BY ALL
+"""
