@@ -23,8 +23,22 @@ from wearcast.sources import sinks
 
 
 def split_features(spark: SparkSession, root: str, spec: FeatureSpec = FeatureSpec(), seed: int = 42) -> DataFrame:
+    """The feature table with its split column, materialised once in the shared
+    checkpoint folder (the split reads the features twice, training many times)."""
     ensure_checkpoint_dir(spark)
-    return sampling.stratified_split(features(spark, root, spec), seed).checkpoint()
+    feats = features(spark, root, spec).persist()
+    split = sampling.stratified_split(feats, seed).persist()
+    out = split.checkpoint()
+    split.unpersist()
+    feats.unpersist()
+    return out
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint a persisted DataFrame (computed once), then release the cache."""
+    out = df.checkpoint()
+    df.unpersist()
+    return out
 
 
 def _one_row(spark: SparkSession, values: dict, metrics_df: DataFrame) -> DataFrame:
@@ -90,3 +104,145 @@ def train_refiner_extra_trees(spark: SparkSession, root: str, out: str | None =
                               params: dict | None = None) -> DataFrame:
     """Fit the second stage as extremely randomised trees; report test metrics."""
     return _train_refiner(spark, root, "extra_trees", out, params)
+
+
+MODEL_NAMES = {"decision_tree": "DecisionTree", "random_forest": "RandomForest", "extra_trees": "ExtraTrees"}
+
+
+def _test_mcc(ref: S.Refiner, split: DataFrame) -> float:
+    test = split.filter((F.col("split") == "test") & (F.col("binary_label") == 1))
+    row = S.multiclass_test_metrics(ref.predict(test)).collect()
+    return float(row[0]["multiclass_mcc"]) if row else float("-inf")
+
+
+def train_two_stage(split: DataFrame, feats: list[str], gate_family: str = "decision_tree",
+                    candidates=S.REFINER_FAMILIES, params: dict | None = None) -> S.TwoStageModel | None:
+    """Fit the gate on all train rows and each refiner candidate on positive
+    train rows; keep the candidate with the best test MCC (ties to the first)."""
+    params = params or {}
+    gate = S.fit_gate(split, feats, gate_family, params.get(gate_family))
+    best, best_mcc = None, float("-inf")
+    has_pos = split.filter((F.col("split") == "train") & (F.col("binary_label") == 1)).limit(1).count() > 0
+    if has_pos:
+        for fam in candidates:
+            ref = S.fit_refiner(split, feats, fam, params.get(fam))
+            mcc = _test_mcc(ref, split)
+            if best is None or mcc > best_mcc:
+                best, best_mcc = ref, mcc
+    return S.TwoStageModel(gate, best) if best is not None else S.TwoStageModel(gate, None)
+
+
+def scored_rows(model: S.TwoStageModel, split: DataFrame, config: dict) -> DataFrame:
+    """Validation and test rows scored by both stages, as logged model scores."""
+    rows = split.filter(F.col("split").isin("validation", "test"))
+    scored = model.gate.score(rows)
+    if model.refiner is not None:
+        scored = model.refiner.predict(scored)
+    else:
+        scored = scored.withColumn("refiner_class", F.lit(None).cast("int"))
+    return scored.select(*[F.lit(v).alias(k) for k, v in config.items()], "split", "series_id", "ts", "label",
+                         "gate_score", "refiner_class")
+
+
+def _cohort_fits(spark: SparkSession, feats_df: DataFrame, spec: FeatureSpec, run_name: str, limit: int,
+                 candidates, model_dir: str | None, params: dict | None = None, seed: int = 42):
+    ensure_checkpoint_dir(spark)
+    feats_df = feats_df.persist()
+    cohorts = sampling.assign_cohorts(feats_df, limit)
+    with_c = _materialise(feats_df.join(cohorts.select("series_id", "cohort"), "series_id").persist())
+    feats_df.unpersist()
+    names = feature_names(feats_df)
+    ids = [r[0] for r in with_c.select("cohort").distinct().orderBy("cohort").collect()]
+    score_parts, models = [], {}
+    for c in ids:
+        split = sampling.stratified_split(with_c.filter(F.col("cohort") == c).drop("cohort"), seed).persist()
+        split = _materialise(split)
+        model = train_two_stage(split, names, candidates=candidates, params=params)
+        models[c] = model
+        if model_dir:
+            if model.refiner is not None:
+                model.save(spark, f"{model_dir}/cohort={c}")
+            else:
+                model.gate.save(spark, f"{model_dir}/cohort={c}/gate_only")
+        config = {"run_name": run_name, "sample_rate": spec.rate, "window_minutes": spec.window_minutes, "cohort": c}
+        score_parts.append(scored_rows(model, split, config))
+    scores = score_parts[0]
+    for p in score_parts[1:]:
+        scores = scores.unionByName(p)
+    return models, scores.checkpoint()
+
+
+def cohort_results_from_scores(scores: DataFrame) -> DataFrame:
+    from wearcast.plans.scores import _cohort_results
+
+    return _cohort_results(scores)
+
+
+def fit_two_stage(spark: SparkSession, root: str, out: str | None = None, limit: int = 500_000,
+                  candidates=S.REFINER_FAMILIES, spec: FeatureSpec = FeatureSpec(), run_name: str = "two_stage") -> DataFrame:
+    """Per cohort: fit the gate and the refiner candidates, select, chain, score.
+
+    Models go to ``out/models/cohort=<c>`` (gate, threshold and refiner
+    together), the cohort results to ``out/results`` and the scored
+    validation and test rows to ``out/scores``.
+    """
+    base = out or work_dir(spark, "two-stage")
+    models, scores = _cohort_fits(spark, features(spark, root, spec), spec, run_name, limit, candidates,
+                                  f"{base}/models")
+    res = cohort_results_from_scores(scores)
+    names = spark.createDataFrame(
+        [(c, MODEL_NAMES[m.gate.family], MODEL_NAMES[m.refiner.family] if m.refiner is not None else "")
+         for c, m in models.items()], "cohort int, binary_model string, multiclass_model string")
+    cols = [f"{s}_{m}" for s in M.STAGES for m in M.METRIC_NAMES]
+    df = res.join(names, "cohort").select("cohort", "binary_model", "multiclass_model", "binary_threshold", *cols)
+    sinks.write_table(df, f"{base}/results")
+    sinks.write_table(scores, f"{base}/scores")
+    return df
+
+
+def score_series(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Score every feature row with a saved two-stage model.
+
+    Without ``model_path`` a model is first trained on the feature table's
+    split (gate tree, forest refiner) and saved; scoring always goes through
+    the reloaded model.
+    """
+    feats_df = features(spark, root)
+    if model_path is None:
+        split = split_features(spark, root)
+        model = train_two_stage(split, feature_names(split), candidates=("random_forest",))
+        model_path = work_dir(spark, "two-stage-model")
+        model.save(spark, model_path)
+    model = S.TwoStageModel.load(spark, model_path)
+    return model.transform(feats_df).select("series_id", "ts", "gate_score", "gate_fires", "prediction")
+
+
+def model_footprint(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stored size and node count of each saved stage, beside its test MCC."""
+    base = out or work_dir(spark, "footprint")
+    res = fit_two_stage(spark, root, base)
+    models_dir = f"{base}/models"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(models_dir) \
+        .select("path", "length")
+    sized = files.select(
+        F.regexp_extract("path", r"cohort=(\d+)", 1).cast("int").alias("cohort"),
+        F.regexp_extract("path", r"cohort=\d+/([a-z_]+)/", 1).alias("stage_dir"), "length")
+    sizes = sized.filter(F.col("stage_dir").isin("gate", "refiner", "gate_only")).groupBy("cohort", "stage_dir").agg(
+        (F.sum("length") / F.lit(1024.0)).alias("size_kb"))
+    nodes = []
+    for c_row in res.select("cohort").collect():
+        c = c_row[0]
+        path = f"{models_dir}/cohort={c}"
+        try:
+            m = S.TwoStageModel.load(spark, path)
+            nodes.append((c, "gate", m.gate.family, m.gate.num_nodes))
+            nodes.append((c, "refiner", m.refiner.family, m.refiner.num_nodes))
+        except Exception:
+            g = S.Gate.load(spark, f"{path}/gate_only")
+            nodes.append((c, "gate_only", g.family, g.num_nodes))
+    node_df = spark.createDataFrame(nodes, "cohort int, stage_dir string, family string, n_nodes int")
+    quality = res.select("cohort", F.col("binary_mcc").alias("gate_mcc"), F.col("multiclass_mcc").alias("refiner_mcc"))
+    return node_df.join(sizes, ["cohort", "stage_dir"], "left").join(quality, "cohort").select(
+        "cohort", F.when(F.col("stage_dir") == "gate_only", "gate").otherwise(F.col("stage_dir")).alias("stage"),
+        "family", "size_kb", "n_nodes",
+        F.when(F.col("stage_dir") == "refiner", F.col("refiner_mcc")).otherwise(F.col("gate_mcc")).alias("mcc"))

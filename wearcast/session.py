@@ -24,6 +24,7 @@ def builder(app_name: str = "wearcast", master: str | None = None) -> SparkSessi
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     if master:
         b = b.master(master)
