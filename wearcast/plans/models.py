@@ -246,3 +246,140 @@ def model_footprint(spark: SparkSession, root: str, out: str | None = None) -> D
         "cohort", F.when(F.col("stage_dir") == "gate_only", "gate").otherwise(F.col("stage_dir")).alias("stage"),
         "family", "size_kb", "n_nodes",
         F.when(F.col("stage_dir") == "refiner", F.col("refiner_mcc")).otherwise(F.col("gate_mcc")).alias("mcc"))
+
+
+# Search spaces of the hyperparameter search, per model family.
+SEARCH_SPACE = {
+    "decision_tree": {"max_depth": (200, 300), "max_features": ("sqrt", "log2", "all"),
+                      "max_leaf_nodes": (600, 1000), "min_samples_split": (2, 20)},
+    "random_forest": {"num_trees": (10, 100), "max_depth": (5, 150), "max_features": ("sqrt", "log2", "all"),
+                      "min_samples_split": (2, 20)},
+    "extra_trees": {"num_trees": (10, 100), "max_depth": (5, 150), "max_features": ("sqrt", "log2", "all")},
+}
+
+
+def draw_params(family: str, trial: int, seed: int = 42) -> dict:
+    """A seeded random draw from the family's search space (integer ranges inclusive)."""
+    rng = np.random.default_rng([seed, list(SEARCH_SPACE).index(family), trial])
+    out = {}
+    for name, space in SEARCH_SPACE[family].items():
+        if isinstance(space[0], str):
+            out[name] = space[int(rng.integers(len(space)))]
+        else:
+            out[name] = int(rng.integers(space[0], space[1] + 1))
+    return out
+
+
+def _holdout_mcc(family: str, params: dict, data: DataFrame, feats: list[str]) -> float:
+    """Unweighted holdout MCC of one trial (binary truth for the gate, class otherwise)."""
+    fit_rows = data.withColumn("split", F.when(F.col("split") == "fit", "train").otherwise("test"))
+    if family == "decision_tree":
+        p = {**params, "max_depth": min(params["max_depth"], S.MLLIB_MAX_DEPTH)}
+        train = S.with_weights(fit_rows.filter(F.col("split") == "train"), "binary_label")
+        from pyspark.ml import Pipeline
+
+        model = Pipeline(stages=[S.assembler(feats), S._mllib(family, "binary_label", p, 42)]).fit(train)
+        pred = model.transform(fit_rows.filter(F.col("split") == "test")).select(
+            F.lit("binary").alias("stage"), F.col("binary_label").alias("truth"),
+            F.col("prediction").cast("int").alias("prediction"))
+    else:
+        p = {**params, "max_depth": min(params["max_depth"], S.MLLIB_MAX_DEPTH)}
+        ref = S.fit_refiner(fit_rows, feats, family, p)
+        test = fit_rows.filter((F.col("split") == "test") & (F.col("binary_label") == 1))
+        pred = ref.predict(test).select(F.lit("multi").alias("stage"), F.col("label").alias("truth"),
+                                        F.col("refiner_class").alias("prediction"))
+    row = M.metrics(M.cells(pred, []), [], None, "support").collect()
+    return float(row[0]["mcc"]) if row else None
+
+
+def tune_hyperparameters(spark: SparkSession, root: str, out: str | None = None, trials: int = 15,
+                         seed: int = 42, parallelism: int = 4) -> DataFrame:
+    """Seeded random search per family on the sampled series, by holdout MCC.
+
+    Trials of a family run as concurrent Spark jobs from a small thread
+    pool, like MLlib's tuning ``parallelism``.  With ``out`` the trials table
+    goes to ``out/trials`` and the best parameters per family to ``out/best``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    feats_df = features(spark, root)
+    sample = sampling.stratified_holdout(sampling.sample_series(feats_df, 5, seed), seed).persist()
+    data = _materialise(sample)
+    feats = feature_names(feats_df)
+    jobs = [(fam, t, draw_params(fam, t, seed)) for fam in SEARCH_SPACE for t in range(trials)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = list(pool.map(lambda j: _holdout_mcc(j[0], j[2], data, feats), jobs))
+    rows = [(fam, t, {k: str(v) for k, v in p.items()}, s) for (fam, t, p), s in zip(jobs, scores)]
+    df = spark.createDataFrame(rows, "family string, trial int, params map<string,string>, holdout_mcc double")
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("family").orderBy(F.col("holdout_mcc").desc_nulls_last(), "trial")
+    df = df.withColumn("is_best", F.row_number().over(w) == 1)
+    if out:
+        sinks.write_table(df, f"{out}/trials")
+        sinks.write_json_lines(df.filter("is_best").select("family", "params", "holdout_mcc").coalesce(1), f"{out}/best")
+    return df
+
+
+LOG_METRICS = [f"{s}_{m}" for s in M.STAGES for m in M.METRIC_NAMES]
+
+
+def _saved_size_kb(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
+    return files.filter(F.col("path").rlike("/gate(_only)?/")).groupBy(
+        F.regexp_extract("path", r"cohort=(\d+)", 1).cast("int").alias("cohort")).agg(
+        (F.sum("length") / F.lit(1024.0)).alias("binary_size_kb"))
+
+
+def run_sweep(spark: SparkSession, root: str, out: str | None = None, rates=("1Hz", "2Hz"), windows=(15,),
+              limit_rows: int = 1_000_000, candidates=S.REFINER_FAMILIES, run_name: str = "sweep") -> DataFrame:
+    """Train and score the two-stage system for each sample rate and look-back window.
+
+    Returns both results tables in one frame, in the results-log layout:
+    one row per configuration and cohort (scope 'cohort') and one pooled row
+    per configuration (scope 'pooled').  The labelled series are computed
+    once and kept for all configurations.  ``rates`` and ``windows`` default
+    to a small grid; the full sweep passes ``config.SWEEP_RATES`` and
+    ``config.SWEEP_WINDOWS``.  A cohort closes after ``limit_rows / Hz``
+    rows, as in the training program the cohorts come from.
+    """
+    from wearcast.config import RATE_HZ
+    from wearcast.operators.features import build_features
+    from wearcast.plans import common
+    from wearcast.plans.scores import _pooled
+
+    base = out or work_dir(spark, "sweep")
+    labelled = common.labelled(spark, root).persist()
+    rows = None
+    for rate in rates:
+        for window in windows:
+            spec = FeatureSpec(rate=rate, window_minutes=window)
+            feats_df = build_features(labelled, spec)
+            model_dir = f"{base}/models/rate={rate}/window={window}"
+            limit = int(limit_rows / RATE_HZ[rate])
+            models, scores = _cohort_fits(spark, feats_df, spec, run_name, limit, candidates, model_dir)
+            names = spark.createDataFrame(
+                [(c, MODEL_NAMES[m.gate.family], MODEL_NAMES[m.refiner.family] if m.refiner is not None else "")
+                 for c, m in models.items()], "cohort int, binary_model string, multiclass_model string")
+            cohort = (
+                cohort_results_from_scores(scores).join(names, "cohort")
+                .join(_saved_size_kb(spark, model_dir), "cohort", "left")
+                .withColumn("scope", F.lit("cohort"))
+            )
+            _, pooled = _pooled(scores)
+            first = models[min(models)]
+            pooled = pooled.select(
+                "*", F.lit(MODEL_NAMES[first.gate.family]).alias("binary_model"),
+                F.lit(MODEL_NAMES[first.refiner.family] if first.refiner is not None else "").alias("multiclass_model"),
+                F.lit("pooled").alias("scope"), F.lit(None).cast("int").alias("cohort"),
+                F.lit(None).cast("double").alias("binary_threshold"),
+                F.lit(None).cast("double").alias("binary_size_kb"))
+            cols = ["run_name", "scope", "cohort", "sample_rate", "window_minutes", "binary_model",
+                    *[f"binary_{m}" for m in M.METRIC_NAMES], "binary_threshold", "binary_size_kb",
+                    "multiclass_model", *[f"multiclass_{m}" for m in M.METRIC_NAMES],
+                    *[f"combined_{m}" for m in M.METRIC_NAMES]]
+            part = cohort.select(*cols).unionByName(pooled.select(*cols))
+            sinks.write_table(part, f"{base}/results/rate={rate}/window={window}")
+            rows = part if rows is None else rows.unionByName(part)
+    labelled.unpersist()
+    return spark.read.parquet(f"{base}/results").select(*cols)
