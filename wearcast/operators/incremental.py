@@ -50,15 +50,23 @@ def merge_readings_batch(spark: SparkSession, store: str, batch: DataFrame) -> N
     Stored keys keep their rows.  The anti join is keyed on the partition
     column, so only the partitions of the batch's devices are scanned.
     """
-    winners = batch_winners(batch)
+    winners = batch_winners(batch).persist()
     stored = _stored(spark, store)
     if stored is not None:
-        winners = winners.join(stored.select("device_id", "ts"), ["device_id", "ts"], "left_anti")
+        bounds = winners.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).collect()[0]
+        if bounds["lo"] is None:
+            winners.unpersist()
+            return
+        # Parquet statistics skip stored files outside the batch's time range,
+        # and the join on the partition column prunes other devices.
+        keys = stored.select("device_id", "ts").filter(F.col("ts").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+        winners = winners.join(keys, ["device_id", "ts"], "left_anti")
     (
         winners.select(*STORED_READING_COLUMNS)
         .repartitionByRange("device_id", "ts")
         .write.mode("append").partitionBy("device_id").parquet(store)
     )
+    winners.unpersist()
 
 
 def progress_marks(spark: SparkSession, store: str) -> set[str]:
