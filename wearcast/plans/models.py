@@ -41,6 +41,19 @@ def _materialise(df: DataFrame) -> DataFrame:
     return out
 
 
+GATE_TREE_COLUMNS = "threshold double, n_test bigint, binary_accuracy double, binary_precision double, " \
+    "binary_recall double, binary_f1 double, binary_mcc double, n_leaves int"
+GATE_FOREST_COLUMNS = GATE_TREE_COLUMNS.replace("n_leaves", "n_trees")
+REFINER_COLUMNS = "n_test bigint, n_classes int, multiclass_accuracy double, multiclass_precision double, " \
+    "multiclass_recall double, multiclass_f1 double, multiclass_mcc double"
+
+
+def _null_row(spark: SparkSession, schema: str, **known) -> DataFrame:
+    """The result row of a stage that had nothing to train on: known counts, null metrics."""
+    names = [f.strip().split(" ")[0] for f in schema.split(",")]
+    return spark.createDataFrame([tuple(known.get(n) for n in names)], schema)
+
+
 def _one_row(spark: SparkSession, values: dict, metrics_df: DataFrame) -> DataFrame:
     lit = [F.lit(v).alias(k) for k, v in values.items()]
     return metrics_df.drop("stage").select(*lit, "*")
@@ -54,9 +67,12 @@ def train_gate_tree(spark: SparkSession, root: str, out: str | None = None, para
     """
     split = split_features(spark, root)
     feats = feature_names(split)
-    gate = S.fit_gate(split, feats, "decision_tree", params)
-    gate.save(spark, out or work_dir(spark, "gate-tree"))
     test = split.filter(F.col("split") == "test")
+    try:
+        gate = S.fit_gate(split, feats, "decision_tree", params)
+    except S.EmptyTrainingData:
+        return _null_row(spark, GATE_TREE_COLUMNS, n_test=test.count())
+    gate.save(spark, out or work_dir(spark, "gate-tree"))
     m = S.binary_test_metrics(gate.score(test), gate.threshold)
     row = _one_row(spark, {"threshold": gate.threshold, "n_test": test.count()}, m)
     return row.withColumn("n_leaves", F.lit(gate.num_leaves).cast("int")).select(
@@ -69,9 +85,12 @@ def train_gate_forest(spark: SparkSession, root: str, out: str | None = None, pa
     split = split_features(spark, root)
     feats = feature_names(split)
     p = {**S.DEFAULT_PARAMS["random_forest"], **(params or {})}
-    gate = S.fit_gate(split, feats, "random_forest", p)
-    gate.save(spark, out or work_dir(spark, "gate-forest"))
     test = split.filter(F.col("split") == "test")
+    try:
+        gate = S.fit_gate(split, feats, "random_forest", p)
+    except S.EmptyTrainingData:
+        return _null_row(spark, GATE_FOREST_COLUMNS, n_test=test.count())
+    gate.save(spark, out or work_dir(spark, "gate-forest"))
     m = S.binary_test_metrics(gate.score(test), gate.threshold)
     row = _one_row(spark, {"threshold": gate.threshold, "n_test": test.count()}, m)
     return row.withColumn("n_trees", F.lit(len(gate.tree_model.trees)).cast("int")).select(
@@ -82,13 +101,16 @@ def train_gate_forest(spark: SparkSession, root: str, out: str | None = None, pa
 def _train_refiner(spark: SparkSession, root: str, family: str, out: str | None, params: dict | None) -> DataFrame:
     split = split_features(spark, root)
     feats = feature_names(split)
-    ref = S.fit_refiner(split, feats, family, params)
+    test = split.filter((F.col("split") == "test") & (F.col("binary_label") == 1))
+    try:
+        ref = S.fit_refiner(split, feats, family, params)
+    except S.EmptyTrainingData:
+        return _null_row(spark, REFINER_COLUMNS, n_test=test.count(), n_classes=0)
     path = out or work_dir(spark, f"refiner-{family}")
     if family == "extra_trees":
         ref.model.save(spark, path)
     else:
         ref.model.write().overwrite().save(path)
-    test = split.filter((F.col("split") == "test") & (F.col("binary_label") == 1))
     m = S.multiclass_test_metrics(ref.predict(test))
     row = _one_row(spark, {"n_test": test.count(), "n_classes": len(ref.labels)}, m)
     return row.select(F.col("n_test").cast("long"), F.col("n_classes").cast("int"), "multiclass_accuracy",
@@ -120,7 +142,10 @@ def train_two_stage(split: DataFrame, feats: list[str], gate_family: str = "deci
     """Fit the gate on all train rows and each refiner candidate on positive
     train rows; keep the candidate with the best test MCC (ties to the first)."""
     params = params or {}
-    gate = S.fit_gate(split, feats, gate_family, params.get(gate_family))
+    try:
+        gate = S.fit_gate(split, feats, gate_family, params.get(gate_family))
+    except S.EmptyTrainingData:
+        return None
     best, best_mcc = None, float("-inf")
     has_pos = split.filter((F.col("split") == "train") & (F.col("binary_label") == 1)).limit(1).count() > 0
     if has_pos:
@@ -158,6 +183,8 @@ def _cohort_fits(spark: SparkSession, feats_df: DataFrame, spec: FeatureSpec, ru
         split = sampling.stratified_split(with_c.filter(F.col("cohort") == c).drop("cohort"), seed).persist()
         split = _materialise(split)
         model = train_two_stage(split, names, candidates=candidates, params=params)
+        if model is None:
+            continue
         models[c] = model
         if model_dir:
             if model.refiner is not None:
@@ -166,12 +193,18 @@ def _cohort_fits(spark: SparkSession, feats_df: DataFrame, spec: FeatureSpec, ru
                 model.gate.save(spark, f"{model_dir}/cohort={c}/gate_only")
         config = {"run_name": run_name, "sample_rate": spec.rate, "window_minutes": spec.window_minutes, "cohort": c}
         score_parts.append(scored_rows(model, split, config))
+    if not score_parts:
+        return models, spark.createDataFrame([], SCORE_ROWS)
     scores = score_parts[0]
     for p in score_parts[1:]:
         scores = scores.unionByName(p)
     return models, scores.checkpoint()
 
 
+SCORE_ROWS = ("run_name string, sample_rate string, window_minutes int, cohort int, split string, "
+              "series_id string, ts timestamp, label int, gate_score double, refiner_class int")
+
+
 def cohort_results_from_scores(scores: DataFrame) -> DataFrame:
     from wearcast.plans.scores import _cohort_results
 
@@ -211,6 +244,9 @@ def score_series(spark: SparkSession, root: str, model_path: str | None = None)
     if model_path is None:
         split = split_features(spark, root)
         model = train_two_stage(split, feature_names(split), candidates=("random_forest",))
+        if model is None or model.refiner is None:
+            return spark.createDataFrame(
+                [], "series_id string, ts timestamp, gate_score double, gate_fires boolean, prediction int")
         model_path = work_dir(spark, "two-stage-model")
         model.save(spark, model_path)
     model = S.TwoStageModel.load(spark, model_path)
