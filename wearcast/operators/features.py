@@ -38,16 +38,17 @@ def resample(labelled: DataFrame, bucket_us: int, channels=("acc_x", "acc_y", "a
     return labelled.groupBy(by, bucket_start("ts", bucket_us).alias(name)).agg(*aggs)
 
 
+def scaled(c: str, lo: Column, hi: Column) -> Column:
+    """``c`` mapped from [lo, hi] to [0, 1]; a constant column gives 0."""
+    return F.when(F.col(c).isNull(), F.lit(None).cast("double")) \
+        .when(hi == lo, F.lit(0.0)) \
+        .otherwise((F.col(c) - lo) / (hi - lo))
+
+
 def minmax_scale(df: DataFrame, cols, by: str = SERIES) -> DataFrame:
     """Scale columns to [0, 1] within each series; a constant column gives 0."""
     w = Window.partitionBy(by)
-    out = {}
-    for c in cols:
-        lo, hi = F.min(c).over(w), F.max(c).over(w)
-        out[c] = F.when(F.col(c).isNull(), F.lit(None).cast("double")) \
-            .when(hi == lo, F.lit(0.0)) \
-            .otherwise((F.col(c) - lo) / (hi - lo))
-    return df.withColumns(out)
+    return df.withColumns({c: scaled(c, F.min(c).over(w), F.max(c).over(w)) for c in cols})
 
 
 def lag_offsets(window_minutes: int, hz: float, n_channels: int = 4) -> tuple[list[int], str]:
@@ -82,9 +83,19 @@ def add_lags(df: DataFrame, channels, offsets, layout: str, order: str, by: str
 def build_features(labelled: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """The model feature table of one sample rate and look-back window."""
     rs = resample(labelled, spec.bucket_us, spec.channels).withColumnRenamed("bucket_start", "ts")
-    scaled = minmax_scale(rs, spec.scaled)
+    return lagged_features(minmax_scale(rs, spec.scaled), spec)
+
+
+def max_lag(spec: FeatureSpec) -> int:
+    """The furthest row offset the feature table looks back."""
+    offsets, _ = lag_offsets(spec.window_minutes, spec.hz, len(spec.channels))
+    return max(offsets, default=0)
+
+
+def lagged_features(scaled_buckets: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Lags, complete rows and the binary label over scaled buckets keyed by (series, ts)."""
     offsets, layout = lag_offsets(spec.window_minutes, spec.hz, len(spec.channels))
-    lagged = add_lags(scaled, spec.channels, offsets, layout, "ts")
+    lagged = add_lags(scaled_buckets, spec.channels, offsets, layout, "ts")
     cols = [SERIES, "ts", *spec.channels, *[n for n, _, _ in lag_columns(spec.channels, offsets, layout)], "label"]
     return (
         lagged.select(*cols)
