@@ -47,3 +47,48 @@ def test_lags_stay_inside_a_series(spark):
                                "series_id string, t int, x double")
     got = {(r["series_id"], r["t"]): r["prev_1_x"] for r in add_lags(df, ("x",), [1], "channel", "t").collect()}
     assert got == {("a", 1): None, ("a", 2): 1.0, ("b", 1): None, ("b", 2): 10.0}
+
+
+def test_complete_rows_by_config_equals_brute_force(spark):
+    """Completeness per rate and window against a direct pandas count over medians."""
+    import random
+
+    import pandas as pd
+
+    from wearcast.config import RATE_BUCKET_US, RATE_HZ
+    from wearcast.operators.features import complete_rows_by_config
+
+    channels = ("acc_x", "acc_y", "acc_z", "temperature")
+    rnd = random.Random(7)
+    rows = []
+    # Made-up readings: two series over about five minutes, uneven spacing, a long
+    # gap, and channels missing now and then (one series often lacks temperature).
+    for series, null_rate in (("a", 0.02), ("b", 0.3)):
+        t = 0.0
+        while t < 300:
+            t += rnd.choice((0.1, 0.3, 0.7, 1.9)) if not 120 < t < 125 else 40.0
+            vals = [None if rnd.random() < (null_rate if c == "temperature" else 0.02) else rnd.random()
+                    for c in channels]
+            rows.append((series, EPOCH + dt.timedelta(days=20000, seconds=t), *vals))
+    rows.append(("c", EPOCH + dt.timedelta(days=20000), None, 1.0, 1.0, 1.0))
+    df = spark.createDataFrame(rows, "series_id string, ts timestamp, acc_x double, acc_y double, acc_z double, "
+                                     "temperature double")
+    rates, windows = ("0.5Hz", "1Hz", "2Hz"), (1, 2)
+    got = {(r["sample_rate"], r["window_minutes"], r["series_id"]): (r["n_buckets"], r["n_complete"], r["max_offset"])
+           for r in complete_rows_by_config(df, rates, windows, channels).collect()}
+
+    pdf = pd.DataFrame(rows, columns=["series_id", "ts", *channels])
+    us = (pdf["ts"] - EPOCH).dt.total_seconds().mul(1e6).round().astype("int64")
+    want = {}
+    for rate in rates:
+        pdf["b"] = us - us % RATE_BUCKET_US[rate]
+        med = pdf.groupby(["series_id", "b"])[list(channels)].median()
+        ok = med.notna().all(axis=1)
+        for series, flags in ok.groupby(level=0):
+            flags = flags.sort_index().to_list()
+            for win in windows:
+                offs, _ = lag_offsets(win, RATE_HZ[rate])
+                n = sum(1 for i, f in enumerate(flags) if f and all(i - k >= 0 and flags[i - k] for k in offs))
+                want[(rate, win, series)] = (len(flags), n, max(offs))
+    assert got == want
+    assert any(v[1] > 0 for v in want.values())

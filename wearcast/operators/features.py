@@ -10,10 +10,13 @@ share one hash partitioning, so the feature table costs two shuffles.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.config import RATE_BUCKET_US, RATE_HZ, FeatureSpec
+from wearcast.session import ensure_checkpoint_dir
 
 SERIES = "series_id"
 
@@ -124,22 +127,43 @@ def label_signal(labelled: DataFrame, bucket_us: int = 60_000_000, channel: str
     )
 
 
+def channel_presence(labelled: DataFrame, bucket_us: int, channels, by: str = SERIES) -> DataFrame:
+    """Per series and bucket: whether each channel has a value.
+
+    A bucket's median of a channel is null exactly when the bucket holds no
+    value of it, so completeness needs no medians.
+    """
+    return labelled.groupBy(by, bucket_start("ts", bucket_us).alias("bucket_start")).agg(
+        *[F.max(F.col(c).isNotNull()).alias(c) for c in channels])
+
+
 def complete_rows_by_config(labelled: DataFrame, rates, windows,
                             channels=("acc_x", "acc_y", "acc_z", "temperature")) -> DataFrame:
     """Complete feature rows per series for every rate and look-back window.
 
-    Per rate the series are resampled once.  A bucket is complete when all
-    channels are present; for each window a bucket counts when it and every
-    bucket an offset earlier are complete.  All windows' offsets of a rate
-    are lagged in one window projection of a single flag column.
+    The readings are aggregated once (and checkpointed to the shared
+    checkpoint folder), into buckets of the largest width that
+    divides every rate's width; buckets are epoch-aligned, so each rate's
+    bucket is a union of those and its channel presence is their OR.  A
+    bucket is complete when all channels are present; for each window a
+    bucket counts when it and every bucket an offset earlier are complete.
+    All windows' offsets of a rate are lagged in one window projection of a
+    single flag column.
     """
+    base_us = math.gcd(*[RATE_BUCKET_US[r] for r in rates])
+    # Checkpointed once, so the readings are scanned and labelled once; each
+    # rate hashes this table by series, and its roll-up and lag window run
+    # inside those partitions with no further shuffle.
+    ensure_checkpoint_dir(labelled.sparkSession)
+    base = channel_presence(labelled, base_us, channels).checkpoint()
     out = None
     for rate in rates:
         hz = RATE_HZ[rate]
-        rs = resample(labelled, RATE_BUCKET_US[rate], channels, with_label=False)
+        rs = base.repartition(SERIES).groupBy(SERIES, bucket_start("bucket_start", RATE_BUCKET_US[rate]).alias("bucket_start")).agg(
+            *[F.max(c).alias(c) for c in channels])
         flag = F.lit(True)
         for c in channels:
-            flag = flag & F.col(c).isNotNull()
+            flag = flag & F.col(c)
         rs = rs.select(SERIES, "bucket_start", flag.alias("ok"))
         per_window = {w: lag_offsets(w, hz, len(channels))[0] for w in windows}
         all_offsets = sorted({k for offs in per_window.values() for k in offs})

@@ -53,7 +53,7 @@ def class_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def feature_rows_by_config(spark: SparkSession, root: str, rates=SWEEP_RATES, windows=SWEEP_WINDOWS) -> DataFrame:
     """Complete feature rows per series for every rate and look-back window."""
-    lab = common.labelled(spark, root).select("series_id", "ts", "acc_x", "acc_y", "acc_z", "temperature").persist()
+    lab = common.labelled(spark, root).select("series_id", "ts", "acc_x", "acc_y", "acc_z", "temperature")
     return fops.complete_rows_by_config(lab, rates, windows)
 
 
