@@ -120,7 +120,8 @@ def assign_cohorts(features: DataFrame, limit: int = 500_000) -> DataFrame:
 
     A cohort closes once its row total exceeds ``limit``.  This is a
     sequential fold, so it runs over the per-series count table (one row per
-    series, never over feature rows) gathered in one ordered array.
+    series, that is per deployment in the registry, never over feature rows)
+    gathered in one ordered array.
     """
     counts = features.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_rows"))
     ordered = counts.agg(F.array_sort(F.collect_list(F.struct("series_id", "n_rows"))).alias("s"))
