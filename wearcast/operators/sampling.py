@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wearcast.features_keys import SERIES_KEYS
+from wearcast.session import ensure_checkpoint_dir
 
 
 def _hash(seed: int, keys) -> Column:
@@ -43,8 +44,11 @@ def stratified_assign(df: DataFrame, strata: str | None, keys, fractions, names,
     """
     stratum = F.col(strata) if strata else F.lit(0)
     h = _hash(seed, keys)
+    # The counts, the stratum totals and the ranking all read these rows;
+    # checkpointing them once keeps the input's plan from running three times.
+    ensure_checkpoint_dir(df.sparkSession)
     ranked_in = df.withColumn("_s", stratum).withColumn("_h", h).withColumn(
-        "_p", F.shiftright(F.col("_h"), 64 - prefix_bits))
+        "_p", F.shiftright(F.col("_h"), 64 - prefix_bits)).checkpoint()
     counts = ranked_in.groupBy("_s", "_p").agg(F.count(F.lit(1)).alias("_c"))
     cw = Window.partitionBy("_s").orderBy("_p").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = counts.select("_s", "_p", (F.sum("_c").over(cw) - F.col("_c")).alias("_off"))
