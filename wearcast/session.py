@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -38,7 +37,7 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
+    """The path of a fresh folder, not made yet, under the cluster's shared checkpoint folder.
 
     The folder named by ``spark.checkpoint.dir`` is shared by all executors,
     so jobs cut lineage and keep intermediate tables there.  Only a local
@@ -53,10 +52,7 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
         base = tempfile.mkdtemp(prefix="wearcast-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir()
-    path = base.rstrip("/") + f"/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return base.rstrip("/") + f"/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def shared_dir(spark: SparkSession) -> str | None:
