@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.llm import language, packing, quality, repeated_passages
+from wearcast.llm import language, near_copies, packing, quality, repeated_passages
 from wearcast.session import work_dir
 
 
@@ -24,6 +24,12 @@ def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality.judge_texts(docs, model).where("kept").select("row.*")
 
 
+def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Of each group of near copies, keep the document with the smallest id."""
+    groups = near_copies.group_near_copies(docs).where("doc_id = component_id").select("doc_id")
+    return docs.join(groups, "doc_id", "left_semi").select(docs.columns)
+
+
 def first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents left without words go."""
     cut = repeated_passages.cut_repeated_passages(docs).where("n_words > n_removed")
@@ -39,6 +45,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("language", known_language),
     ("quality", good_text),
+    ("near copies", one_of_each),
     ("repeated passages", first_passages),
     ("packing", packed),
 ]
