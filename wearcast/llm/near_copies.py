@@ -140,13 +140,13 @@ def may_link(a: str, b: str, per_cent: int) -> Column:
 
 
 def may_link_around(a: str, b: str, per_cent: int) -> Column:
-    """The same from how far both sets are from a third one (``away``; null if unknown).
+    """The same from how far both sets are from a third one (``away``).
 
     Where both differ from it they may agree, but not in what each has alone.
     """
     (n, own, away), (m, own_b, away_b) = ([F.col(f"{x}.{c}") for c in ("n", "own", "away")] for x in (a, b))
     apart = away + away_b - 2 * F.least(away - own, away_b - own_b)
-    return F.coalesce(similar((n + m - apart) / 2, n, m, per_cent), F.lit(True))
+    return similar((n + m - apart) / 2, n, m, per_cent)
 
 
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -189,11 +189,17 @@ def group_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     keys.join(typical.select("key", F.col("id").alias("hub")), "key").join(away, ["id", "hub"], "left").join(groups, "id", "left").withColumn(
         "component", F.coalesce("component", "id")).write.parquet(f"{path}/grouped")
     grouped = spark.read.parquet(f"{path}/grouped")
-    main = grouped.where("id = hub").select("key", F.col("component").alias("main"))
-    apart = grouped.join(main, "key").where("component <> main")
-    rest = apart.alias("s").join(grouped.alias("t"), (F.col("s.key") == F.col("t.key")) & (F.col("s.component") != F.col("t.component")) & (
-        F.col("t.id") != F.col("t.hub")) & may_link("s", "t", per_cent) & may_link_around("s", "t", per_cent)).select(
-        F.least("s.id", "t.id").alias("a"), F.greatest("s.id", "t.id").alias("b")).distinct()
+    # Sets that were both compared with one hub meet under the hub, once; others under their keys.
+    members = grouped.where("away is not null").select("hub", "id", "n", "own", "away", "component").distinct()
+    main = grouped.where("id = hub").select("key", "hub", F.col("component").alias("main"))
+    open_pair = (F.col("s.component") != F.col("t.component")) & may_link("s", "t", per_cent)
+    apart = members.join(main.select("hub", "main").distinct(), "hub").where("component <> main")
+    around = apart.alias("s").join(members.alias("t"), (F.col("s.hub") == F.col("t.hub")) & open_pair & may_link_around("s", "t", per_cent))
+    apart = grouped.join(main.select("key", "main"), "key").where("component <> main")
+    under = apart.alias("s").join(grouped.alias("t"), (F.col("s.key") == F.col("t.key")) & open_pair & (F.col("t.id") != F.col("t.hub")) & (
+        F.col("s.away").isNull() | F.col("t.away").isNull()))
+    ends = F.least("s.id", "t.id").alias("a"), F.greatest("s.id", "t.id").alias("b")
+    rest = around.select(*ends).union(under.select(*ends)).distinct()
     compare(rest, sets).write.parquet(f"{path}/compared/step=2")
 
     groups = connected_components(spark.read.parquet(f"{path}/compared").where(alike))
