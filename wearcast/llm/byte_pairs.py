@@ -13,8 +13,9 @@ import base64
 import json
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,10 +27,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .blocks import pack, unpack
-from .tokens import ids_column
+from .tokens import Numbered, ids_column
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 6 << 20
 _RANGES = 64
 _BUCKETS = 1 << 15
 _NEVER = 1 << 30
@@ -43,6 +44,11 @@ def read_ranks(rank_file: str) -> dict[bytes, int]:
     return {base64.b64decode(a): int(b) for a, b in map(bytes.split, Path(rank_file).read_bytes().splitlines())}
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def rank_of(spark: SparkSession, ranks: dict[bytes, int]):
     """A function from a string column (one character a byte) to its rank, ``_NEVER`` if it is no token.
 
@@ -56,56 +62,52 @@ def rank_of(spark: SparkSession, ranks: dict[bytes, int]):
     table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
 
     def rank(text: Column) -> Column:
-        return F.coalesce(F.try_element_at(F.get(table, (F.crc32(text.cast("binary")) % _BUCKETS).cast("int")), text), F.lit(_NEVER))
+        return _bound(text, lambda t: F.coalesce(
+            F.try_element_at(F.get(table, (F.crc32(t.cast("binary")) % _BUCKETS).cast("int")), t), F.lit(_NEVER)))
 
     return rank
 
 
 def encode_word(word: Column, rank) -> Column:
     """The ids of a word given as bytes: repeatedly join the first pair of lowest rank."""
-    text = F.decode(word, "ISO-8859-1")
-    parts = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.substring(text, i, F.lit(1)))
-    ranks = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.when(i < F.length(text), rank(F.substring(text, i, F.lit(2)))).otherwise(_NEVER))
-    start = F.struct(parts.alias("parts"), ranks.alias("ranks"))  # ranks[i]: of part i joined to the next
+    def begin(parts: Column) -> Column:
+        following = F.slice(parts, 2, F.size(parts))
+        ranks = F.zip_with(parts, following, lambda a, b: F.when(b.isNull(), _NEVER).otherwise(rank(F.concat(a, b))))
+        return F.struct(parts.alias("parts"), ranks.alias("ranks"))  # ranks[i]: of part i joined to the next
 
     def join(state: Column, _: Column) -> Column:
         p, r = state["parts"], state["ranks"]
-        best = F.array_min(r)
-        i = F.array_position(r, best).cast("int")
-        joined = F.concat(F.get(p, i - 1), F.get(p, i))
-        left = F.when(i > 1, F.array(rank(F.concat(F.get(p, i - 2), joined)))).otherwise(F.array().cast("array<int>"))
-        right = F.when(i + 1 < F.size(p), rank(F.concat(joined, F.get(p, i + 1)))).otherwise(_NEVER)
-        after = F.struct(F.concat(F.slice(p, 1, i - 1), F.array(joined), F.slice(p, i + 2, F.size(p))).alias("parts"),
-                         F.concat(F.slice(r, 1, F.greatest(i - 2, F.lit(0))), left, F.array(right), F.slice(r, i + 2, F.size(r))).alias("ranks"))
-        return F.when(best < _NEVER, after).otherwise(state)
-
-    whole = rank(text)
-    folded = F.aggregate(F.sequence(F.lit(1), F.length(text)), start, join)["parts"]
-    return F.when(whole < _NEVER, F.array(whole)).otherwise(F.transform(folded, rank))
-
-
-class _Split:
-    """The words of texts, each distinct stretch between spaces matched once."""
-
-    def __init__(self, pattern: str):
-        self.words: dict[bytes, int] = {}
-        self.known: dict[str, list[int]] = {}
-        self.find = regex.compile(pattern).findall
-
-    def numbers(self, text: str) -> list[int]:
-        if not text:
-            return []
-        if _SPACE_IN_GAP.search(text):
-            first, *rest = _BEFORE_GAP.split(text)
-        else:
-            first, *rest = text.replace(" ", "\0 ").split("\0") if "\0" not in text else _BEFORE_GAP.split(text)
-        out: list[int] = []
-        for piece in (first, *rest):
-            found = self.known.get(piece)
-            if found is None:
-                found = self.known[piece] = [self.words.setdefault(w.encode(), len(self.words)) for w in self.find(piece)]
-            out += found
-        return out
+
+        def after(i: Column, joined: Column) -> Column:
+            left = F.when(i > 1, F.array(rank(F.concat(F.get(p, i - 2), joined)))).otherwise(F.array().cast("array<int>"))
+            right = F.when(i + 1 < F.size(p), rank(F.concat(joined, F.get(p, i + 1)))).otherwise(_NEVER)
+            return F.struct(F.concat(F.slice(p, 1, i - 1), F.array(joined), F.slice(p, i + 2, F.size(p))).alias("parts"),
+                            F.concat(F.slice(r, 1, F.greatest(i - 2, F.lit(0))), left, F.array(right), F.slice(r, i + 2, F.size(r))).alias("ranks"))
+
+        first = F.array_position(r, F.array_min(r)).cast("int")
+        return _bound(first, lambda i: F.when(F.get(r, i - 1) == _NEVER, state).otherwise(
+            _bound(F.concat(F.get(p, i - 1), F.get(p, i)), lambda joined: after(i, joined))))
+
+    def fold(text: Column) -> Column:
+        merged = _bound(F.split(text, ""), lambda parts: F.aggregate(parts, begin(parts), join))
+        return _bound(rank(text), lambda whole: F.when(whole < _NEVER, F.array(whole)).otherwise(F.transform(merged["parts"], rank)))
+
+    return _bound(F.decode(word, "ISO-8859-1"), fold)
+
+
+def _pieces(text: str) -> list[str]:
+    """The text cut before spaces, where a new word starts in any case."""
+    if "\0" in text or _SPACE_IN_GAP.search(text):
+        return _BEFORE_GAP.split(text)
+    return text.replace(" ", "\0 ").split("\0")
+
+
+def _deal(words: Iterable[bytes]) -> list[tuple[int, list[bytes]]]:
+    """Distinct words by the range that encodes them, both in order."""
+    dealt: dict[int, list[bytes]] = {}
+    for word in sorted(set(words)):
+        dealt.setdefault(zlib.crc32(word) % _RANGES, []).append(word)
+    return sorted(dealt.items())
 
 
 def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -127,19 +129,18 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
                                            "texts": pa.array([zstandard.compress(body, 3)], pa.binary())})
                     made += 1
 
-    def split(row: dict) -> tuple[_Split, list[list[int]], list[tuple[int, list[bytes]]]]:
-        found = _Split(pattern)
-        numbers = [found.numbers(t) for t in json.loads(zstandard.decompress(row["texts"]))]
-        dealt: dict[int, list[bytes]] = {}
-        for word in found.words:
-            dealt.setdefault(zlib.crc32(word) % _RANGES, []).append(word)
-        return found, numbers, sorted(dealt.items())
+    def split(row: dict) -> tuple[list[np.ndarray], list[list[bytes]]]:
+        """Each text as numbers of distinct pieces, and the words of each piece."""
+        known = Numbered()
+        texts = [np.fromiter(map(known.__getitem__, _pieces(t)), np.int32) for t in json.loads(zstandard.decompress(row["texts"]))]
+        find = regex.compile(pattern).findall
+        return texts, [[w.encode() for w in find(piece)] for piece in known]
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
-                for r, own in split(row)[2]:
+                for r, own in _deal(chain.from_iterable(split(row)[1])):
                     body = pack(np.array([len(w) for w in own], np.uint32)), zstandard.compress(b"".join(own), 3)
                     yield pa.record_batch([pa.array([x]) for x in (r, row["block"], *body)], names=["range", "block", "lengths", "words"])
 
@@ -164,21 +165,23 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
             [("range", pa.int64()), ("block", pa.int64()), ("lengths", pa.binary()), ("ids", pa.binary())]).empty_table()
 
     def assemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        out = []
+        doc_ids, counts, ids = [], [], [np.zeros(0, np.uint32)]
+        got = {a["range"]: a for a in answers.to_pylist()}
         for row in texts.to_pylist():
-            found, numbers, dealt = split(row)
-            got = {a["range"]: a for a in answers.to_pylist()}
-            order = np.array([found.words[w] for _, own in dealt for w in own], np.int64)
-            lengths = np.concatenate([unpack(got[r]["lengths"], np.uint32) for r, _ in dealt] or [np.zeros(0, np.uint32)])
-            flat = np.concatenate([unpack(got[r]["ids"], np.uint32) for r, _ in dealt] or [np.zeros(0, np.uint32)])
-            ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
-            place = np.empty(len(order), np.int64)
-            place[order] = np.arange(len(order))
+            numbers, pieces = split(row)
+            dealt = _deal(chain.from_iterable(pieces))
+            lengths, flat = (np.concatenate([np.zeros(0, np.uint32), *(unpack(got[r][c], np.uint32) for r, _ in dealt)]) for c in ("lengths", "ids"))
+            place = {w: i for i, w in enumerate(chain.from_iterable(own for _, own in dealt))}
+            words = np.array([place[w] for piece in pieces for w in piece], np.int64)
+            # From ids by word to ids by piece, then by text.
+            flat_by_piece = _ragged(flat, _ends(lengths), words)
+            by_piece = _ends(lengths[words])[_ends([len(piece) for piece in pieces])]
             for doc_id, own in zip(row["doc_ids"], numbers, strict=True):
-                out.append((doc_id, _ragged(flat, ends, place[np.array(own, np.int64)])))
-        counts = np.array([len(x) for _, x in out], np.int64)
-        ids = np.concatenate([x for _, x in out]) if out else np.zeros(0, np.uint32)
-        return pa.table({"doc_id": pa.array([d for d, _ in out], pa.int64()), "n_tokens": counts, "ids": ids_column(ids, counts)})
+                ids.append(_ragged(flat_by_piece, by_piece, own))
+                counts.append(len(ids[-1]))
+                doc_ids.append(doc_id)
+        counts = np.array(counts, np.int64)
+        return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": counts, "ids": ids_column(np.concatenate(ids), counts)})
 
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     blocks = own.mapInArrow(bundle, "block long, doc_ids array<long>, texts binary").repartition("block")
@@ -189,6 +192,10 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, "doc_id long, n_tokens long, ids binary")
 
 
+def _ends(lengths) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+
+
 def _ragged(flat: np.ndarray, ends: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The values of the given rows of a ragged array, end to end."""
     length = ends[rows + 1] - ends[rows]

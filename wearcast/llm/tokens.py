@@ -21,7 +21,7 @@ _SPACE_IN_GAP = re.compile(r"\s \s")
 _BEFORE_GAP = re.compile(r"(?<=\S)(?= )")
 
 
-class _Known(dict):
+class Numbered(dict):
     """Numbers pieces in the order they are first asked for."""
 
     def __init__(self):
@@ -45,7 +45,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.ids, self.ends = _Known(), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.known, self.ids, self.ends = Numbered(), np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many each text has."""
