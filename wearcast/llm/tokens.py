@@ -11,12 +11,14 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-_KEPT = 300_000  # pieces a worker remembers before it starts anew
+_KEPT = 900_000  # pieces a worker remembers before it starts anew
 _BATCH_BYTES = 2 << 20
+_MARKS = frozenset(".,;:!?")
 _SPACE_IN_GAP = re.compile(r"\s \s")
 _BEFORE_GAP = re.compile(r"(?<=\S)(?= )")
 
@@ -70,12 +72,25 @@ class Encoder:
         return self.ids[at], np.diff(ends[np.cumsum(counts) - 1], prepend=0) if counts else np.zeros(0, np.int64)
 
     def _learn(self) -> None:
-        new, self.known.new = self.known.new, []
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch(
-                [p[0] if type(p) is tuple else " " + p for p in new], add_special_tokens=False)]
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found])])
+        """Encode the new pieces; one that ends in a mark after a letter is its word and the mark."""
+        new, known, first = self.known.new, self.known, len(self.ends) - 1
+        if not new:
+            return
+        plain, marked = [], []
+        for i, p in enumerate(new):  # grows while words without their marks are added
+            if type(p) is str and p[-1:] in _MARKS and p[-2:-1].isalpha():
+                marked.append((i, known[p[:-1]], known[(p[-1],)]))
+            else:
+                plain.append(i)
+        texts = [p[0] if type(p := new[i]) is tuple else " " + p for i in plain]
+        found: list = [None] * len(new)
+        for i, e in zip(plain, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+            found[i] = e.ids
+        for i, *parts in marked:
+            found[i] = [t for k in parts for t in (found[k - first] if k >= first else self.ids[self.ends[k]: self.ends[k + 1]].tolist())]
+        known.new = []
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found])])
 
 
 encoder = lru_cache(maxsize=1)(Encoder)
