@@ -174,8 +174,8 @@ def decode_lines(model: dict[str, np.ndarray], owner: np.ndarray, features: np.n
 
 def fit_line_model(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> dict[str, np.ndarray]:
     """Train on at most ``texts`` labelled texts, drawn by a hash of their ids."""
-    sample = docs.join(labels.where("quality is not null").select("doc_id", "quality"), "doc_id").where("text is not null").orderBy(
-        F.xxhash64("doc_id"), "doc_id").select(F.substring("text", 1, 20_000).alias("text"), "quality").limit(texts).toArrow()
+    drawn = labels.where("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
+    sample = docs.join(F.broadcast(drawn), "doc_id").where("text is not null").select(F.substring("text", 1, 20_000).alias("text"), "quality").toArrow()
     out, owner, features = measure(sample["text"].combine_chunks())
     cuts = np.searchsorted(owner, np.arange(sample.num_rows + 1))
     return train_lines([(features[a:b][:TRAINING_LINES], int(q > 0)) for a, b, q in zip(cuts, cuts[1:], sample["quality"].to_pylist(), strict=False) if b > a])
