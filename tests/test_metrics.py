@@ -61,3 +61,14 @@ def test_mcc_bounds(spark):
     c = cells_of(spark, [[0, 5], [5, 0]], [0, 1])
     r = M.metrics(c, ["g"], None, "class1").collect()[0]
     assert -1.0 <= r["mcc"] <= 1.0 and r["mcc"] == pytest.approx(-1.0)
+
+
+def test_equal_distance_takes_the_lower_threshold(spark):
+    """12 true positives; 13 rows reach candidate 31 and 11 reach candidate 33."""
+    from wearcast.operators.metrics import THRESHOLDS, calibrate
+
+    scores = [THRESHOLDS[40]] * 11 + [THRESHOLDS[31]] * 2 + [0.0] * 94
+    rows = [("run", "1Hz", 15, 0, 0 if i < 12 else 13, s) for i, s in enumerate(scores)]
+    got = calibrate(spark.createDataFrame(
+        rows, "run_name string, sample_rate string, window_minutes int, cohort int, label int, gate_score double")).first()
+    assert got.threshold == min(t for t in THRESHOLDS if sum(s >= t for s in scores) == 13)

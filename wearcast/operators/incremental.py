@@ -47,22 +47,20 @@ def _stored(spark: SparkSession, store: str) -> DataFrame | None:
 def merge_readings_batch(spark: SparkSession, store: str, batch: DataFrame) -> None:
     """Insert the batch's new (device, instant) keys into a device-partitioned store.
 
-    Stored keys keep their rows.  The anti join is keyed on the partition
-    column, so only the partitions of the batch's devices are scanned.
+    Stored keys keep their rows.  Only the keys of the batch's time range are read.
     """
-    winners = batch_winners(batch).persist()
+    new = winners = batch_winners(batch).persist()
     stored = _stored(spark, store)
     if stored is not None:
         bounds = winners.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).collect()[0]
         if bounds["lo"] is None:
             winners.unpersist()
             return
-        # Parquet statistics skip stored files outside the batch's time range,
-        # and the join on the partition column prunes other devices.
+        # Parquet statistics skip stored files outside the batch's time range.
         keys = stored.select("device_id", "ts").filter(F.col("ts").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
-        winners = winners.join(keys, ["device_id", "ts"], "left_anti")
+        new = winners.join(keys, ["device_id", "ts"], "left_anti")
     (
-        winners.select(*STORED_READING_COLUMNS)
+        new.select(*STORED_READING_COLUMNS)
         .repartitionByRange("device_id", "ts")
         .write.mode("append").partitionBy("device_id").parquet(store)
     )

@@ -44,8 +44,8 @@ def is_positive(label: str | Column = "label") -> Column:
 def calibrate(scores: DataFrame, by=CONFIG) -> DataFrame:
     """The candidate whose predicted positive rate is nearest the true rate.
 
-    One aggregate counts, per group, the rows at or above every candidate;
-    ties go to the lowest candidate.
+    One aggregate counts, per group, the rows at or above every candidate.  Counts
+    are compared, not rounded shares, so exact ties go to the lowest candidate.
     """
     by = list(by)
     counts = scores.groupBy(*by).agg(
@@ -55,7 +55,7 @@ def calibrate(scores: DataFrame, by=CONFIG) -> DataFrame:
     )
     n = F.col("n_rows").cast("double")
     gaps = F.array(*[
-        F.struct(F.abs(F.col(f"c{i}") / n - F.col("n_pos") / n).alias("gap"), F.lit(i).alias("i"))
+        F.struct(F.abs(F.col(f"c{i}") - F.col("n_pos")).alias("gap"), F.lit(i).alias("i"))
         for i in range(N_CANDIDATES)
     ])
     thresholds = F.array(*[F.lit(t) for t in THRESHOLDS])

@@ -112,8 +112,15 @@ def export_results_csv(spark: SparkSession, root: str, out: str | None = None) -
 
 
 def compare_runs(spark: SparkSession, root: str) -> DataFrame:
-    """Runs ranked by pooled combined MCC per rate and window."""
-    rows = _log(spark, root).filter((F.col("scope") == "pooled") & F.col("combined_mcc").isNotNull())
+    """Runs ranked by pooled combined MCC per rate and window.
+
+    A run that logged a configuration more than once counts with its best row;
+    equal ones go by model name, then size.
+    """
+    key = ("sample_rate", "window_minutes", "run_name")
+    best = F.min(F.struct((-F.col("combined_mcc")).alias("low"), "binary_model", "binary_size_kb", "combined_mcc"))
+    rows = _log(spark, root).filter((F.col("scope") == "pooled") & F.col("combined_mcc").isNotNull()).groupBy(*key).agg(
+        best.alias("best")).select(*key, "best.*")
     w = Window.partitionBy("sample_rate", "window_minutes")
     return rows.select(
         "sample_rate", "window_minutes", "run_name", "combined_mcc", "binary_model", "binary_size_kb",
@@ -124,7 +131,7 @@ def compare_runs(spark: SparkSession, root: str) -> DataFrame:
 def second_stage_wins(spark: SparkSession, root: str) -> DataFrame:
     """How often each second-stage family is the named winner, per run and rate."""
     rows = _log(spark, root).filter(F.col("scope") == "cohort")
-    return rows.groupBy("run_name", "sample_rate", "multiclass_model").agg(
+    return rows.groupBy("run_name", "sample_rate", F.coalesce("multiclass_model", F.lit("")).alias("multiclass_model")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg("multiclass_mcc").alias("mean_multiclass_mcc"))
 
 
@@ -188,7 +195,10 @@ FROM g
 """
 
 COMPARE_RUNS_SQL = f"""
-WITH {_DEDUPED}, p AS (SELECT * FROM d WHERE scope = 'pooled' AND combined_mcc IS NOT NULL)
+WITH {_DEDUPED}, p AS (
+  SELECT * FROM d WHERE scope = 'pooled' AND combined_mcc IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sample_rate, window_minutes, run_name
+    ORDER BY combined_mcc DESC, binary_model NULLS FIRST, binary_size_kb NULLS FIRST) = 1)
 SELECT sample_rate, window_minutes, run_name, combined_mcc, binary_model, binary_size_kb,
   CAST(dense_rank() OVER (PARTITION BY sample_rate, window_minutes ORDER BY combined_mcc DESC) AS INTEGER) AS rank,
   max(combined_mcc) OVER (PARTITION BY sample_rate, window_minutes) - combined_mcc AS gap_to_best
@@ -197,6 +207,6 @@ FROM p
 
 SECOND_STAGE_WINS_SQL = f"""
 WITH {_DEDUPED}
-SELECT run_name, sample_rate, multiclass_model, count(*) AS n_rows, avg(multiclass_mcc) AS mean_multiclass_mcc
+SELECT run_name, sample_rate, coalesce(multiclass_model, '') AS multiclass_model, count(*) AS n_rows, avg(multiclass_mcc) AS mean_multiclass_mcc
 FROM d WHERE scope = 'cohort' GROUP BY ALL
 """

@@ -192,7 +192,7 @@ vg AS (SELECT {_CFG}, count(*) AS n, count(*) FILTER (WHERE label < 13) AS npos
 vc AS (SELECT {_CFG}, cand.i, cand.t, count(*) FILTER (WHERE gate_score >= cand.t) AS k
        FROM val CROSS JOIN cand GROUP BY ALL),
 vr AS (SELECT vc.*, vg.n, vg.npos,
-         row_number() OVER (PARTITION BY {_CFG} ORDER BY abs(vc.k / vg.n - vg.npos / vg.n), vc.i) AS rn
+         row_number() OVER (PARTITION BY {_CFG} ORDER BY abs(vc.k - vg.npos), vc.i) AS rn
        FROM vc JOIN vg USING ({_CFG})),
 thresholds AS (SELECT {_CFG}, t AS threshold, n AS n_rows, npos / n AS positive_rate, k / n AS predicted_rate
                FROM vr WHERE rn = 1)"""
