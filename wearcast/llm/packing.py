@@ -53,7 +53,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, e
     parts = stored.groupBy("part").agg(F.sum("doc_tokens").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_start"))
     at = F.col("part_start") + F.col("before")
-    placed = stored.join(parts, "part").withColumn("at", at).withColumn("sequence_id", F.explode(F.sequence(
+    # One short row for each partition written, so it fits beside any task.
+    placed = stored.join(F.broadcast(parts), "part").withColumn("at", at).withColumn("sequence_id", F.explode(F.sequence(
         F.expr(f"at div {length}"), F.expr(f"(at + doc_tokens - 1) div {length}"))))
     begin = F.greatest(F.col("at"), F.col("sequence_id") * length)
     end = F.least(F.col("at") + F.col("doc_tokens"), (F.col("sequence_id") + 1) * length)

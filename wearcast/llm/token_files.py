@@ -98,7 +98,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = stored.groupBy("file").agg(F.sum("n_ids").alias("n")).select(
         "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("file_start"))
     docs = stored.mapInArrow(decode, "file int, doc_id long, before long, n_tokens long, ids binary")
-    return docs.join(files, "file").select("doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens", "ids")
+    # One short row for each file, so it fits beside any task.
+    return docs.join(F.broadcast(files), "file").select("doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
 
 def _blocks(file: int, block: int, ids: np.ndarray, doc_ids: list, starts: np.ndarray, size: int) -> pa.RecordBatch:
