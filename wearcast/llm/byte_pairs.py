@@ -2,9 +2,9 @@
 
 Texts are split by the pattern into words, and each distinct word is encoded once: a
 fold over an array of its bytes joins the neighbouring pair of lowest rank until none is
-left.  Documents travel in compressed blocks.  A block sends its distinct words to the
-tasks that encode them and gets back their ids in the order sent, so neither texts nor
-single words are shuffled row by row.
+left.  Documents travel in compressed blocks, as numbers of the block's distinct words.  A
+block sends those words to the tasks that encode them and gets back their ids in the order
+sent, so texts are split once and neither texts nor single words are shuffled row by row.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ _BLOCK_BYTES = 6 << 20
 _RANGES = 64
 _BUCKETS = 1 << 15
 _NEVER = 1 << 30
+_BLOCK = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int64())), ("numbers", pa.binary()),
+                    ("ranges", pa.binary()), ("lengths", pa.list_(pa.binary())), ("words", pa.list_(pa.binary()))])
 _SPACE_IN_GAP = regex.compile(r"\s \s")
 _BEFORE_GAP = regex.compile(r"(?<=\S)(?= )")
 
@@ -102,14 +104,6 @@ def _pieces(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
-def _deal(words: Iterable[bytes]) -> list[tuple[int, list[bytes]]]:
-    """Distinct words by the range that encodes them, both in order."""
-    dealt: dict[int, list[bytes]] = {}
-    for word in sorted(set(words)):
-        dealt.setdefault(zlib.crc32(word) % _RANGES, []).append(word)
-    return sorted(dealt.items())
-
-
 def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, n_tokens, ids`` of every row; ``ids`` holds little-endian unsigned 32-bit integers.
 
@@ -117,32 +111,37 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
     ``pattern`` must start a new word at each space that follows other text.
     """
     def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = 0
+        """Blocks of texts as numbers of their distinct words, and those words dealt into ranges."""
+        find, made = regex.compile(pattern).findall, 0
         for batch in batches:
             texts = [t or "" for t in batch["text"].to_pylist()]
             size = np.cumsum([len(t) for t in texts])
             for cut in np.split(np.arange(len(size)), np.flatnonzero(np.diff(size // _BLOCK_BYTES)) + 1):
-                if len(cut):
-                    body = json.dumps(texts[cut[0]: cut[-1] + 1], ensure_ascii=False).encode()
-                    yield pa.record_batch({"block": pa.array([TaskContext.get().partitionId() << 32 | made], pa.int64()),
-                                           "doc_ids": pa.array([batch["doc_id"].slice(cut[0], len(cut)).to_pylist()], pa.list_(pa.int64())),
-                                           "texts": pa.array([zstandard.compress(body, 3)], pa.binary())})
-                    made += 1
-
-    def split(row: dict) -> tuple[list[np.ndarray], list[list[bytes]]]:
-        """Each text as numbers of distinct pieces, and the words of each piece."""
-        known = Numbered()
-        texts = [np.fromiter(map(known.__getitem__, _pieces(t)), np.int32) for t in json.loads(zstandard.decompress(row["texts"]))]
-        find = regex.compile(pattern).findall
-        return texts, [[w.encode() for w in find(piece)] for piece in known]
+                if not len(cut):
+                    continue
+                pieces, words = Numbered(), Numbered()
+                in_texts = [np.fromiter(map(pieces.__getitem__, _pieces(t)), np.int64) for t in texts[cut[0]: cut[-1] + 1]]
+                in_pieces = [[words[w] for w in find(p)] for p in pieces]
+                ends = _ends([len(p) for p in in_pieces])
+                numbers = [_ragged(np.fromiter(chain.from_iterable(in_pieces), np.uint32), ends, t) for t in in_texts]
+                coded = [w.encode() for w in words]
+                ranges = np.fromiter((zlib.crc32(w) % _RANGES for w in coded), np.uint8, len(coded))
+                sent = [(r, [coded[i] for i in np.flatnonzero(ranges == r).tolist()]) for r in np.unique(ranges).tolist()]
+                row = {"block": TaskContext.get().partitionId() << 32 | made, "doc_ids": batch["doc_id"].slice(cut[0], len(cut)).to_pylist(),
+                       "n_words": [len(t) for t in numbers], "numbers": pack(np.concatenate(numbers)), "ranges": pack(ranges),
+                       "lengths": [pack(np.array([len(w) for w in own], np.uint32)) for _, own in sent],
+                       "words": [zstandard.compress(b"".join(own), 3) for _, own in sent]}
+                yield pa.RecordBatch.from_pylist([row], schema=_BLOCK)
+                made += 1
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
-                for r, own in _deal(chain.from_iterable(split(row)[1])):
-                    body = pack(np.array([len(w) for w in own], np.uint32)), zstandard.compress(b"".join(own), 3)
-                    yield pa.record_batch([pa.array([x]) for x in (r, row["block"], *body)], names=["range", "block", "lengths", "words"])
+                present = np.unique(unpack(row["ranges"], np.uint8)).tolist()
+                yield pa.record_batch([pa.array(present, pa.int64()), pa.array([row["block"]] * len(present), pa.int64()),
+                                       pa.array(row["lengths"], pa.binary()), pa.array(row["words"], pa.binary())],
+                                      names=["range", "block", "lengths", "words"])
 
     def read(row: dict) -> list[bytes]:
         body, ends = zstandard.decompress(row["words"]), np.cumsum(unpack(row["lengths"], np.uint32)).tolist()
@@ -155,7 +154,7 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
     def answer(sent: pa.Table, encoded: pa.Table) -> pa.Table:
         number = {w: i for i, w in enumerate(encoded["word"].to_pylist())}
         ids = encoded["ids"].combine_chunks() if encoded.num_rows else pa.array([], pa.list_(pa.int32()))
-        ends, flat = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())]).astype(np.int64), ids.flatten().to_numpy()
+        ends, flat = _ends(ids.value_lengths().to_numpy()), ids.flatten().to_numpy()
         rows = []
         for i in range(sent.num_rows):
             row = sent.slice(i, 1).to_pylist()[0]
@@ -165,26 +164,23 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
             [("range", pa.int64()), ("block", pa.int64()), ("lengths", pa.binary()), ("ids", pa.binary())]).empty_table()
 
     def assemble(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        doc_ids, counts, ids = [], [], [np.zeros(0, np.uint32)]
-        got = {a["range"]: a for a in answers.to_pylist()}
+        doc_ids, counts, ids = [], [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        got = sorted(answers.to_pylist(), key=lambda a: a["range"])
         for row in texts.to_pylist():
-            numbers, pieces = split(row)
-            dealt = _deal(chain.from_iterable(pieces))
-            lengths, flat = (np.concatenate([np.zeros(0, np.uint32), *(unpack(got[r][c], np.uint32) for r, _ in dealt)]) for c in ("lengths", "ids"))
-            place = {w: i for i, w in enumerate(chain.from_iterable(own for _, own in dealt))}
-            words = np.array([place[w] for piece in pieces for w in piece], np.int64)
-            # From ids by word to ids by piece, then by text.
-            flat_by_piece = _ragged(flat, _ends(lengths), words)
-            by_piece = _ends(lengths[words])[_ends([len(piece) for piece in pieces])]
-            for doc_id, own in zip(row["doc_ids"], numbers, strict=True):
-                ids.append(_ragged(flat_by_piece, by_piece, own))
-                counts.append(len(ids[-1]))
-                doc_ids.append(doc_id)
-        counts = np.array(counts, np.int64)
+            lengths, flat = (np.concatenate([np.zeros(0, np.uint32), *(unpack(a[c], np.uint32) for a in got)]) for c in ("lengths", "ids"))
+            ranges = unpack(row["ranges"], np.uint8)
+            place = np.empty(len(ranges), np.int64)  # of each word among the answers, which come by range
+            place[np.argsort(ranges, kind="stable")] = np.arange(len(ranges))
+            words = place[unpack(row["numbers"], np.uint32)]
+            ids.append(_ragged(flat, _ends(lengths), words))
+            counts.append(np.diff(_ends(lengths[words])[_ends(row["n_words"])]))
+            doc_ids += row["doc_ids"]
+        counts = np.concatenate(counts)
         return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": counts, "ids": ids_column(np.concatenate(ids), counts)})
 
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    blocks = own.mapInArrow(bundle, "block long, doc_ids array<long>, texts binary").repartition("block")
+    blocks = own.mapInArrow(bundle, "block long, doc_ids array<long>, n_words array<long>, numbers binary, ranges binary, "
+                                     "lengths array<binary>, words array<binary>").repartition("block")
     sent = blocks.mapInArrow(words, "range long, block long, lengths binary, words binary")
     rank = rank_of(docs.sparkSession, read_ranks(rank_file))
     encoded = sent.groupBy("range").applyInArrow(distinct, "range long, word binary").select("range", "word", encode_word(F.col("word"), rank).alias("ids"))

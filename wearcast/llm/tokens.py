@@ -19,6 +19,8 @@ import pyarrow as pa
 _KEPT = 900_000  # pieces a worker remembers before it starts anew
 _BATCH_BYTES = 2 << 20
 _MARKS = frozenset(".,;:!?")
+_JOINED = 256  # words encoded in one call
+_ONE_BREAK = re.compile(r"[^\n]*[^\s]\n[^\s][^\n]*")
 _SPACE_IN_GAP = re.compile(r"\s \s")
 _BEFORE_GAP = re.compile(r"(?<=\S)(?= )")
 
@@ -47,7 +49,8 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.ids, self.ends = Numbered(), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.known, self.ids = Numbered(), np.zeros(0, np.uint32)
+        self.begin = self.length = np.zeros(0, np.int64)  # where the ids of each known piece lie
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many each text has."""
@@ -66,31 +69,61 @@ class Encoder:
             counts.append(len(pieces) + 1)
         self._learn()
         number = np.array(numbers, np.int64)
-        length = self.ends[number + 1] - self.ends[number]
+        ends = np.cumsum(self.length[number])
+        return self._ids_of(number), np.diff(ends[np.cumsum(counts) - 1], prepend=0) if counts else np.zeros(0, np.int64)
+
+    def _ids_of(self, number: np.ndarray) -> np.ndarray:
+        """The ids of known pieces, end to end."""
+        length = self.length[number]
         ends = np.cumsum(length)
-        at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.ends[number] - ends + length, length)
-        return self.ids[at], np.diff(ends[np.cumsum(counts) - 1], prepend=0) if counts else np.zeros(0, np.int64)
+        return self.ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.begin[number] - ends + length, length)]
 
     def _learn(self) -> None:
-        """Encode the new pieces; one that ends in a mark after a letter is its word and the mark."""
-        new, known, first = self.known.new, self.known, len(self.ends) - 1
+        """Encode the new pieces; words, marks after words and single line breaks are encoded apart."""
+        new, known, first = self.known.new, self.known, len(self.length)
         if not new:
             return
-        plain, marked = [], []
-        for i, p in enumerate(new):  # grows while words without their marks are added
-            if type(p) is str and p[-1:] in _MARKS and p[-2:-1].isalpha():
+        words, others, marked, broken = [], [], [], []
+        for i, p in enumerate(new):  # grows while parts of pieces are added
+            if type(p) is tuple:
+                others.append(i)
+            elif p.isalpha():
+                words.append(i)
+            elif p[-1:] in _MARKS and p[-2:-1].isalpha() and "\n" not in p:
                 marked.append((i, known[p[:-1]], known[(p[-1],)]))
+            elif _ONE_BREAK.fullmatch(p):
+                before, after = p.split("\n")
+                broken.append((i, known[before], known[("\n",)], known[(after,)]))
             else:
-                plain.append(i)
-        texts = [p[0] if type(p := new[i]) is tuple else " " + p for i in plain]
-        found: list = [None] * len(new)
-        for i, e in zip(plain, self.tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
-            found[i] = e.ids
-        for i, *parts in marked:
-            found[i] = [t for k in parts for t in (found[k - first] if k >= first else self.ids[self.ends[k]: self.ends[k + 1]].tolist())]
+                others.append(i)
         known.new = []
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found])])
+        self.begin, self.length = (np.concatenate([x, np.zeros(len(new), np.int64)]) for x in (self.begin, self.length))
+        self._keep(first + np.array(words, np.int64), *self._encode_words([" " + new[i] for i in words]))
+        self._keep(first + np.array(others, np.int64), *self._encode_each([p[0] if type(p := new[i]) is tuple else " " + p for i in others]))
+        for joined in (marked, broken):  # what stands before a break may end in a mark
+            if joined:
+                parts = np.array(joined, np.int64)
+                self._keep(first + parts[:, 0], self._ids_of(parts[:, 1:].ravel()), self.length[parts[:, 1:]].sum(axis=1))
+
+    def _keep(self, number: np.ndarray, ids: np.ndarray, length: np.ndarray) -> None:
+        self.begin[number], self.length[number] = len(self.ids) + np.cumsum(length) - length, length
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.array([len(x) for x in found], np.int64)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words of letters many at a time, and count the ids of each."""
+        groups = [words[a: a + _JOINED] for a in range(0, len(words), _JOINED)]
+        ids, length = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for group, e in zip(groups, self.tokenizer.encode_batch(["".join(g) for g in groups], add_special_tokens=False), strict=True):
+            found, counts = np.array(e.ids, np.uint32), np.bincount(np.array(e.word_ids, np.int64))
+            if len(counts) != len(group):  # the tokenizer does not take one of them for a single word
+                found, counts = self._encode_each(group)
+            ids.append(found)
+            length.append(counts)
+        return np.concatenate(ids), np.concatenate(length)
 
 
 encoder = lru_cache(maxsize=1)(Encoder)
