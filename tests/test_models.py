@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wearcast.config import FeatureSpec
 from wearcast.ml import stages as S
 from wearcast.ml.extra_trees import ExtraTreesClassifier
 from wearcast.operators import sampling
+from wearcast.plans import models
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +69,21 @@ def test_two_stage_roundtrip_and_gate_off(spark, planted, tmp_path):
     b = again.transform(planted).orderBy("ts").select("gate_score", "gate_fires", "prediction").collect()
     assert a == b
     assert all(r["prediction"] == 13 for r in a if not r["gate_fires"])
+
+
+def test_cohort_without_positive_rows_keeps_its_row(spark, planted):
+    """Series s0 to s3 form a cohort of background rows only; the others have both classes."""
+    quiet = F.col("series_id") < "s4"
+    feats = planted.drop("split").withColumn("label", F.when(quiet, 13).otherwise(F.col("label"))).withColumn(
+        "binary_label", (F.col("label") < 13).cast("int"))
+    limit = feats.where(quiet).count() - 1
+    small = {"decision_tree": {"max_depth": 5}, "random_forest": {"num_trees": 5, "max_depth": 5}}
+    trained, scores = models._cohort_fits(spark, feats, FeatureSpec(), "run", limit, ("random_forest",), None, small)
+    rows = models.cohort_results_from_scores(scores, trained).orderBy("cohort").collect()
+    assert [(r.cohort, r.binary_model) for r in rows] == [(0, ""), (1, "DecisionTree")]
+    assert rows[0].binary_mcc is None and rows[0].combined_f1 is None and rows[1].binary_mcc > 0.5
+
+
+def test_gate_keeps_its_leaf_budget(planted):
+    gate = S.fit_gate(planted, FEATS, "decision_tree", {"max_depth": 12, "max_leaf_nodes": 9})
+    assert 2 <= gate.num_leaves <= 9

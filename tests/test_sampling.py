@@ -1,6 +1,7 @@
 """Splits, samples and cohorts."""
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
@@ -76,3 +77,20 @@ def test_sample_series_whole_and_bounded(spark):
     assert len(chosen) == 5
     assert s.count() == df.filter(F.col("series_id").isin(list(chosen))).count()
     assert chosen == {r[0] for r in sampling.sample_series(df.repartition(3), 5, 42).select("series_id").distinct().collect()}
+
+
+def test_cohorts_equal_a_fold_in_series_order(spark):
+    rng = random.Random(3)
+    sizes = {f"s{i:03}": rng.choice([1, 2, 5, 30]) for i in range(120)}
+    want, cohort, total = {}, 0, 0
+    for name, n in sorted(sizes.items()):
+        want[name] = (n, cohort)
+        total += n
+        if total > 12:
+            cohort, total = cohort + 1, 0
+    df = spark.createDataFrame([(s,) for s, n in sizes.items() for _ in range(n)], "series_id string")
+    assert {r.series_id: (r.n_rows, r.cohort) for r in sampling.assign_cohorts(df, 12).collect()} == want
+
+
+def test_no_series_no_cohorts(spark):
+    assert sampling.assign_cohorts(spark.createDataFrame([], "series_id string")).count() == 0

@@ -119,31 +119,60 @@ def sample_series(features: DataFrame, n: int = 5, seed: int = 42) -> DataFrame:
     return features.join(F.broadcast(chosen), "series_id", "left_semi")
 
 
+def running_total(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """``df`` with the sum of ``value`` over all rows up to each one in the order of ``order``.
+
+    Rows are summed within ranges of ``order``, which must be unique; only one total per
+    range is brought together.  Rows are checkpointed once, so the ranges stay fixed.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(order).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range").agg(F.sum(value).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_range").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One short row for each range, so it fits beside any task.
+    return ranged.join(F.broadcast(totals), "_range").withColumn(out, F.col("_before") + F.sum(value).over(within)).drop("_range", "_before")
+
+
 def assign_cohorts(features: DataFrame, limit: int = 500_000) -> DataFrame:
     """Group whole series, in series order, into cohorts of bounded size.
 
-    A cohort closes once its row total exceeds ``limit``.  This is a
-    sequential fold, so it runs over the per-series count table (one row per
-    series, that is per deployment in the registry, never over feature rows)
-    gathered in one ordered array.
+    A cohort closes once its row total exceeds ``limit``.  So a cohort that starts after
+    ``s`` rows is followed by one at the first series that starts after more than
+    ``s + limit`` rows.  These links are followed from the first series, each round
+    doubling how far they reach.
     """
     counts = features.groupBy("series_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    ordered = counts.agg(F.array_sort(F.collect_list(F.struct("series_id", "n_rows"))).alias("s"))
-    init = F.struct(F.lit(0).cast("int").alias("c"), F.lit(0).cast("long").alias("t"),
-                    F.array().cast("array<struct<series_id:string,n_rows:bigint,cohort:int>>").alias("out"))
-
-    def step(acc, x):
-        total = acc["t"] + x["n_rows"]
-        row = F.struct(x["series_id"].alias("series_id"), x["n_rows"].alias("n_rows"), acc["c"].alias("cohort"))
-        closes = total > F.lit(limit)
-        return F.struct(
-            F.when(closes, acc["c"] + 1).otherwise(acc["c"]).alias("c"),
-            F.when(closes, F.lit(0).cast("long")).otherwise(total).alias("t"),
-            F.array_append(acc["out"], row).alias("out"),
-        )
-
-    folded = ordered.select(F.explode(F.aggregate("s", init, step)["out"]).alias("r"))
-    return folded.select("r.series_id", "r.n_rows", "r.cohort")
+    series = running_total(counts, "series_id", "n_rows", "_end").withColumn("_start", F.col("_end") - F.col("n_rows")).checkpoint()
+    rows = series.agg(F.max("_end")).first()[0] or 0
+    starts = series.where("_start = 0").select("_start")
+    if rows > limit:
+        links = _next_starts(series.select("_start"), limit + 1).checkpoint()
+        for _ in range((rows // (limit + 1)).bit_length()):
+            ahead = starts.join(links, "_start").select(F.col("_next").alias("_start"))
+            starts = starts.union(ahead).checkpoint()
+            further = links.select(F.col("_start").alias("_next"), F.col("_next").alias("_after"))
+            links = links.join(further, "_next").select("_start", F.col("_after").alias("_next")).checkpoint()
+    opened = series.join(starts.withColumn("_opens", F.lit(1)), "_start", "left").fillna(0, ["_opens"])
+    numbered = running_total(opened, "series_id", "_opens", "_cohort")
+    return numbered.select("series_id", "n_rows", (F.col("_cohort") - 1).cast("int").alias("cohort"))
+
+
+def _next_starts(starts: DataFrame, step: int) -> DataFrame:
+    """For each start, the first one at least ``step`` later; without such a one, no row.
+
+    Starts and the points they look from meet in stretches of ``step`` rows.  A point with
+    no start behind it in its own stretch takes the first of the next stretch that has any.
+    """
+    points = starts.select(F.col("_start").alias("_at"), F.col("_start").alias("_found"), F.lit(None).cast("long").alias("_from")).union(
+        starts.select(F.col("_start") + step, F.lit(None).cast("long"), "_start")).withColumn("_stretch", F.expr(f"_at div {step}"))
+    following = Window.partitionBy("_stretch").orderBy("_at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    later = Window.orderBy("_stretch").rowsBetween(1, Window.unboundedFollowing)
+    # One row for each ``step`` feature rows, not for each series.
+    firsts = points.groupBy("_stretch").agg(F.min("_found").alias("_first")).select("_stretch", F.min("_first").over(later).alias("_later"))
+    return points.withColumn("_own", F.min("_found").over(following)).where("_from is not null").join(firsts, "_stretch").select(
+        F.col("_from").alias("_start"), F.coalesce("_own", "_later").alias("_next")).where("_next is not null")
 
 
 def balanced_weights(df: DataFrame, cls: str, by=(), k_fixed: int | None = None) -> DataFrame:

@@ -10,13 +10,13 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from wearcast.config import FeatureSpec
+from wearcast.config import SWEEP_RATES, SWEEP_WINDOWS, FeatureSpec
 from wearcast.ml import stages as S
 from wearcast.operators import metrics as M
 from wearcast.operators import sampling
-from wearcast.operators.features import feature_names
+from wearcast.operators.features import feature_names, lagged_features, minmax_scale, resample
+from wearcast.plans import common
 from wearcast.plans.features import features
 from wearcast.session import ensure_checkpoint_dir, work_dir
 from wearcast.sources import sinks
@@ -140,31 +140,26 @@ def _test_mcc(ref: S.Refiner, split: DataFrame) -> float:
 def train_two_stage(split: DataFrame, feats: list[str], gate_family: str = "decision_tree",
                     candidates=S.REFINER_FAMILIES, params: dict | None = None) -> S.TwoStageModel | None:
     """Fit the gate on all train rows and each refiner candidate on positive
-    train rows; keep the candidate with the best test MCC (ties to the first)."""
+    train rows; keep the candidate with the best test MCC (ties to the first).
+    None if the train rows lack one of the two classes."""
     params = params or {}
     try:
         gate = S.fit_gate(split, feats, gate_family, params.get(gate_family))
     except S.EmptyTrainingData:
         return None
     best, best_mcc = None, float("-inf")
-    has_pos = split.filter((F.col("split") == "train") & (F.col("binary_label") == 1)).limit(1).count() > 0
-    if has_pos:
-        for fam in candidates:
-            ref = S.fit_refiner(split, feats, fam, params.get(fam))
-            mcc = _test_mcc(ref, split)
-            if best is None or mcc > best_mcc:
-                best, best_mcc = ref, mcc
-    return S.TwoStageModel(gate, best) if best is not None else S.TwoStageModel(gate, None)
+    for fam in candidates:
+        ref = S.fit_refiner(split, feats, fam, params.get(fam))
+        mcc = _test_mcc(ref, split)
+        if best is None or mcc > best_mcc:
+            best, best_mcc = ref, mcc
+    return S.TwoStageModel(gate, best)
 
 
 def scored_rows(model: S.TwoStageModel, split: DataFrame, config: dict) -> DataFrame:
     """Validation and test rows scored by both stages, as logged model scores."""
     rows = split.filter(F.col("split").isin("validation", "test"))
-    scored = model.gate.score(rows)
-    if model.refiner is not None:
-        scored = model.refiner.predict(scored)
-    else:
-        scored = scored.withColumn("refiner_class", F.lit(None).cast("int"))
+    scored = model.refiner.predict(model.gate.score(rows))
     return scored.select(*[F.lit(v).alias(k) for k, v in config.items()], "split", "series_id", "ts", "label",
                          "gate_score", "refiner_class")
 
@@ -183,14 +178,11 @@ def _cohort_fits(spark: SparkSession, feats_df: DataFrame, spec: FeatureSpec, ru
         split = sampling.stratified_split(with_c.filter(F.col("cohort") == c).drop("cohort"), seed).persist()
         split = _materialise(split)
         model = train_two_stage(split, names, candidates=candidates, params=params)
+        models[c] = model
         if model is None:
             continue
-        models[c] = model
         if model_dir:
-            if model.refiner is not None:
-                model.save(spark, f"{model_dir}/cohort={c}")
-            else:
-                model.gate.save(spark, f"{model_dir}/cohort={c}/gate_only")
+            model.save(spark, f"{model_dir}/cohort={c}")
         config = {"run_name": run_name, "sample_rate": spec.rate, "window_minutes": spec.window_minutes, "cohort": c}
         score_parts.append(scored_rows(model, split, config))
     if not score_parts:
@@ -205,10 +197,15 @@ SCORE_ROWS = ("run_name string, sample_rate string, window_minutes int, cohort i
               "series_id string, ts timestamp, label int, gate_score double, refiner_class int")
 
 
-def cohort_results_from_scores(scores: DataFrame) -> DataFrame:
+def cohort_results_from_scores(scores: DataFrame, models: dict[int, S.TwoStageModel | None]) -> DataFrame:
+    """A row for each cohort, with the names of its models; one that could not be trained
+    has blank names and null metrics."""
     from wearcast.plans.scores import _cohort_results
 
-    return _cohort_results(scores)
+    names = scores.sparkSession.createDataFrame(
+        [(c, MODEL_NAMES[m.gate.family] if m else "", MODEL_NAMES[m.refiner.family] if m else "") for c, m in models.items()],
+        "cohort int, binary_model string, multiclass_model string")
+    return names.join(_cohort_results(scores), "cohort", "left")
 
 
 def fit_two_stage(spark: SparkSession, root: str, out: str | None = None, limit: int = 500_000,
@@ -222,12 +219,8 @@ def fit_two_stage(spark: SparkSession, root: str, out: str | None = None, limit:
     base = out or work_dir(spark, "two-stage")
     models, scores = _cohort_fits(spark, features(spark, root, spec), spec, run_name, limit, candidates,
                                   f"{base}/models")
-    res = cohort_results_from_scores(scores)
-    names = spark.createDataFrame(
-        [(c, MODEL_NAMES[m.gate.family], MODEL_NAMES[m.refiner.family] if m.refiner is not None else "")
-         for c, m in models.items()], "cohort int, binary_model string, multiclass_model string")
     cols = [f"{s}_{m}" for s in M.STAGES for m in M.METRIC_NAMES]
-    df = res.join(names, "cohort").select("cohort", "binary_model", "multiclass_model", "binary_threshold", *cols)
+    df = cohort_results_from_scores(scores, models).select("cohort", "binary_model", "multiclass_model", "binary_threshold", *cols)
     sinks.write_table(df, f"{base}/results")
     sinks.write_table(scores, f"{base}/scores")
     return df
@@ -238,15 +231,16 @@ def score_series(spark: SparkSession, root: str, model_path: str | None = None)
 
     Without ``model_path`` a model is first trained on the feature table's
     split (gate tree, forest refiner) and saved; scoring always goes through
-    the reloaded model.
+    the reloaded model.  If the training rows lack one of the two classes, every row
+    counts as background with gate score 0.
     """
     feats_df = features(spark, root)
     if model_path is None:
         split = split_features(spark, root)
         model = train_two_stage(split, feature_names(split), candidates=("random_forest",))
-        if model is None or model.refiner is None:
-            return spark.createDataFrame(
-                [], "series_id string, ts timestamp, gate_score double, gate_fires boolean, prediction int")
+        if model is None:
+            return feats_df.select("series_id", "ts", F.lit(0.0).alias("gate_score"), F.lit(False).alias("gate_fires"),
+                                   F.lit(M.BACKGROUND).cast("int").alias("prediction"))
         model_path = work_dir(spark, "two-stage-model")
         model.save(spark, model_path)
     model = S.TwoStageModel.load(spark, model_path)
@@ -262,24 +256,18 @@ def model_footprint(spark: SparkSession, root: str, out: str | None = None) -> D
         .select("path", "length")
     sized = files.select(
         F.regexp_extract("path", r"cohort=(\d+)", 1).cast("int").alias("cohort"),
-        F.regexp_extract("path", r"cohort=\d+/([a-z_]+)/", 1).alias("stage_dir"), "length")
-    sizes = sized.filter(F.col("stage_dir").isin("gate", "refiner", "gate_only")).groupBy("cohort", "stage_dir").agg(
+        F.regexp_extract("path", r"cohort=\d+/([a-z]+)/", 1).alias("stage_dir"), "length")
+    sizes = sized.filter(F.col("stage_dir").isin("gate", "refiner")).groupBy("cohort", "stage_dir").agg(
         (F.sum("length") / F.lit(1024.0)).alias("size_kb"))
     nodes = []
-    for c_row in res.select("cohort").collect():
-        c = c_row[0]
-        path = f"{models_dir}/cohort={c}"
-        try:
-            m = S.TwoStageModel.load(spark, path)
-            nodes.append((c, "gate", m.gate.family, m.gate.num_nodes))
-            nodes.append((c, "refiner", m.refiner.family, m.refiner.num_nodes))
-        except Exception:
-            g = S.Gate.load(spark, f"{path}/gate_only")
-            nodes.append((c, "gate_only", g.family, g.num_nodes))
+    for (c,) in res.where("binary_model != ''").select("cohort").collect():
+        m = S.TwoStageModel.load(spark, f"{models_dir}/cohort={c}")
+        nodes.append((c, "gate", m.gate.family, m.gate.num_nodes))
+        nodes.append((c, "refiner", m.refiner.family, m.refiner.num_nodes))
     node_df = spark.createDataFrame(nodes, "cohort int, stage_dir string, family string, n_nodes int")
     quality = res.select("cohort", F.col("binary_mcc").alias("gate_mcc"), F.col("multiclass_mcc").alias("refiner_mcc"))
     return node_df.join(sizes, ["cohort", "stage_dir"], "left").join(quality, "cohort").select(
-        "cohort", F.when(F.col("stage_dir") == "gate_only", "gate").otherwise(F.col("stage_dir")).alias("stage"),
+        "cohort", F.col("stage_dir").alias("stage"),
         "family", "size_kb", "n_nodes",
         F.when(F.col("stage_dir") == "refiner", F.col("refiner_mcc")).otherwise(F.col("gate_mcc")).alias("mcc"))
 
@@ -306,46 +294,60 @@ def draw_params(family: str, trial: int, seed: int = 42) -> dict:
     return out
 
 
-def _holdout_mcc(family: str, params: dict, data: DataFrame, feats: list[str]) -> float:
-    """Unweighted holdout MCC of one trial (binary truth for the gate, class otherwise)."""
+def _holdout_mcc(family: str, params: dict, data: DataFrame, feats: list[str]) -> float | None:
+    """Unweighted holdout MCC of one trial (binary truth for the gate, class otherwise);
+    None if the fit rows lack a class that the family needs."""
     fit_rows = data.withColumn("split", F.when(F.col("split") == "fit", "train").otherwise("test"))
-    if family == "decision_tree":
-        p = {**params, "max_depth": min(params["max_depth"], S.MLLIB_MAX_DEPTH)}
-        train = S.with_weights(fit_rows.filter(F.col("split") == "train"), "binary_label")
-        from pyspark.ml import Pipeline
-
-        model = Pipeline(stages=[S.assembler(feats), S._mllib(family, "binary_label", p, 42)]).fit(train)
-        pred = model.transform(fit_rows.filter(F.col("split") == "test")).select(
-            F.lit("binary").alias("stage"), F.col("binary_label").alias("truth"),
-            F.col("prediction").cast("int").alias("prediction"))
-    else:
-        p = {**params, "max_depth": min(params["max_depth"], S.MLLIB_MAX_DEPTH)}
-        ref = S.fit_refiner(fit_rows, feats, family, p)
-        test = fit_rows.filter((F.col("split") == "test") & (F.col("binary_label") == 1))
-        pred = ref.predict(test).select(F.lit("multi").alias("stage"), F.col("label").alias("truth"),
-                                        F.col("refiner_class").alias("prediction"))
+    test = fit_rows.filter(F.col("split") == "test")
+    try:
+        if family == "decision_tree":
+            pred = S.fit_gate(fit_rows, feats, family, params).score(test).select(
+                F.lit("binary").alias("stage"), F.col("binary_label").alias("truth"),
+                (F.col("gate_score") > 0.5).cast("int").alias("prediction"))
+        else:
+            ref = S.fit_refiner(fit_rows, feats, family, params)
+            pred = ref.predict(test.filter(F.col("binary_label") == 1)).select(
+                F.lit("multi").alias("stage"), F.col("label").alias("truth"), F.col("refiner_class").alias("prediction"))
+    except S.EmptyTrainingData:
+        return None
     row = M.metrics(M.cells(pred, []), [], None, "support").collect()
     return float(row[0]["mcc"]) if row else None
 
 
-def tune_hyperparameters(spark: SparkSession, root: str, out: str | None = None, trials: int = 15,
-                         seed: int = 42, parallelism: int = 4) -> DataFrame:
-    """Seeded random search per family on the sampled series, by holdout MCC.
+def search_params(feats_df: DataFrame, trials: int = 15, seed: int = 42,
+                  parallelism: int = 4) -> list[tuple[str, int, dict, float | None]]:
+    """``(family, trial, params, holdout MCC)`` of a seeded random search on a few whole series.
 
-    Trials of a family run as concurrent Spark jobs from a small thread
-    pool, like MLlib's tuning ``parallelism``.  With ``out`` the trials table
-    goes to ``out/trials`` and the best parameters per family to ``out/best``.
+    Trials run as concurrent Spark jobs from a small thread pool, like MLlib's tuning
+    ``parallelism``.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    feats_df = features(spark, root)
-    sample = sampling.stratified_holdout(sampling.sample_series(feats_df, 5, seed), seed).persist()
-    data = _materialise(sample)
+    data = _materialise(sampling.stratified_holdout(sampling.sample_series(feats_df, 5, seed), seed).persist())
     feats = feature_names(feats_df)
     jobs = [(fam, t, draw_params(fam, t, seed)) for fam in SEARCH_SPACE for t in range(trials)]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         scores = list(pool.map(lambda j: _holdout_mcc(j[0], j[2], data, feats), jobs))
-    rows = [(fam, t, {k: str(v) for k, v in p.items()}, s) for (fam, t, p), s in zip(jobs, scores)]
+    return [(*j, s) for j, s in zip(jobs, scores, strict=True)]
+
+
+def best_params(found: list[tuple[str, int, dict, float | None]]) -> dict[str, dict]:
+    """Each family's parameters of highest score, ties to the first trial; none if no trial has a score."""
+    best: dict[str, tuple[float, dict]] = {}
+    for family, _, params, score in found:
+        if score is not None and (family not in best or score > best[family][0]):
+            best[family] = (score, params)
+    return {family: params for family, (_, params) in best.items()}
+
+
+def tune_hyperparameters(spark: SparkSession, root: str, out: str | None = None, trials: int = 15,
+                         seed: int = 42, parallelism: int = 4) -> DataFrame:
+    """Seeded random search per family on the sampled series, by holdout MCC.
+
+    With ``out`` the trials table goes to ``out/trials`` and the best parameters per
+    family to ``out/best``.
+    """
+    rows = [(fam, t, {k: str(v) for k, v in p.items()}, s) for fam, t, p, s in search_params(features(spark, root), trials, seed, parallelism)]
     df = spark.createDataFrame(rows, "family string, trial int, params map<string,string>, holdout_mcc double")
     from pyspark.sql import Window
 
@@ -362,60 +364,59 @@ LOG_METRICS = [f"{s}_{m}" for s in M.STAGES for m in M.METRIC_NAMES]
 
 def _saved_size_kb(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
-    return files.filter(F.col("path").rlike("/gate(_only)?/")).groupBy(
+    return files.filter(F.col("path").rlike("/gate/")).groupBy(
         F.regexp_extract("path", r"cohort=(\d+)", 1).cast("int").alias("cohort")).agg(
         (F.sum("length") / F.lit(1024.0)).alias("binary_size_kb"))
 
 
-def run_sweep(spark: SparkSession, root: str, out: str | None = None, rates=("1Hz", "2Hz"), windows=(15,),
-              limit_rows: int = 1_000_000, candidates=S.REFINER_FAMILIES, run_name: str = "sweep") -> DataFrame:
-    """Train and score the two-stage system for each sample rate and look-back window.
+SWEEP_COLUMNS = ["run_name", "scope", "cohort", "sample_rate", "window_minutes", "binary_model",
+                 *[f"binary_{m}" for m in M.METRIC_NAMES], "binary_threshold", "binary_size_kb", "multiclass_model",
+                 *[f"{s}_{m}" for s in ("multiclass", "combined") for m in M.METRIC_NAMES]]
+
+
+def run_sweep(spark: SparkSession, root: str, out: str | None = None, rates=SWEEP_RATES, windows=SWEEP_WINDOWS,
+              limit_rows: int = 1_000_000, candidates=S.REFINER_FAMILIES, run_name: str = "sweep", trials: int = 15) -> DataFrame:
+    """Tune, train and score the two-stage system for every sample rate and look-back window.
 
     Returns both results tables in one frame, in the results-log layout:
     one row per configuration and cohort (scope 'cohort') and one pooled row
-    per configuration (scope 'pooled').  The labelled series are computed
-    once and kept for all configurations.  ``rates`` and ``windows`` default
-    to a small grid; the full sweep passes ``config.SWEEP_RATES`` and
-    ``config.SWEEP_WINDOWS``.  A cohort closes after ``limit_rows / Hz``
-    rows, as in the training program the cohorts come from.
+    per configuration (scope 'pooled').  Each configuration is tuned by ``trials`` draws
+    per model family, and its cohorts are trained with the best parameters.  Series are
+    labelled once and resampled once per rate.  A cohort closes after ``limit_rows / Hz`` rows.
     """
-    from wearcast.config import RATE_HZ
-    from wearcast.operators.features import build_features
-    from wearcast.plans import common
-    from wearcast.plans.scores import _pooled
-
+    ensure_checkpoint_dir(spark)
     base = out or work_dir(spark, "sweep")
-    labelled = common.labelled(spark, root).persist()
-    rows = None
+    labelled = common.labelled(spark, root).checkpoint()
     for rate in rates:
+        first = FeatureSpec(rate=rate)
+        buckets = resample(labelled, first.bucket_us, first.channels).withColumnRenamed("bucket_start", "ts")
+        buckets = minmax_scale(buckets, first.scaled).checkpoint()
         for window in windows:
             spec = FeatureSpec(rate=rate, window_minutes=window)
-            feats_df = build_features(labelled, spec)
-            model_dir = f"{base}/models/rate={rate}/window={window}"
-            limit = int(limit_rows / RATE_HZ[rate])
-            models, scores = _cohort_fits(spark, feats_df, spec, run_name, limit, candidates, model_dir)
-            names = spark.createDataFrame(
-                [(c, MODEL_NAMES[m.gate.family], MODEL_NAMES[m.refiner.family] if m.refiner is not None else "")
-                 for c, m in models.items()], "cohort int, binary_model string, multiclass_model string")
-            cohort = (
-                cohort_results_from_scores(scores).join(names, "cohort")
-                .join(_saved_size_kb(spark, model_dir), "cohort", "left")
-                .withColumn("scope", F.lit("cohort"))
-            )
-            _, pooled = _pooled(scores)
-            first = models[min(models)]
-            pooled = pooled.select(
-                "*", F.lit(MODEL_NAMES[first.gate.family]).alias("binary_model"),
-                F.lit(MODEL_NAMES[first.refiner.family] if first.refiner is not None else "").alias("multiclass_model"),
-                F.lit("pooled").alias("scope"), F.lit(None).cast("int").alias("cohort"),
-                F.lit(None).cast("double").alias("binary_threshold"),
-                F.lit(None).cast("double").alias("binary_size_kb"))
-            cols = ["run_name", "scope", "cohort", "sample_rate", "window_minutes", "binary_model",
-                    *[f"binary_{m}" for m in M.METRIC_NAMES], "binary_threshold", "binary_size_kb",
-                    "multiclass_model", *[f"multiclass_{m}" for m in M.METRIC_NAMES],
-                    *[f"combined_{m}" for m in M.METRIC_NAMES]]
-            part = cohort.select(*cols).unionByName(pooled.select(*cols))
+            part = _sweep_results(spark, lagged_features(buckets, spec), spec, run_name, int(limit_rows / spec.hz), candidates,
+                                  f"{base}/models/rate={rate}/window={window}", trials)
             sinks.write_table(part, f"{base}/results/rate={rate}/window={window}")
-            rows = part if rows is None else rows.unionByName(part)
-    labelled.unpersist()
-    return spark.read.parquet(f"{base}/results").select(*cols)
+    return spark.read.parquet(f"{base}/results").select(*SWEEP_COLUMNS)
+
+
+def _sweep_results(spark: SparkSession, feats_df: DataFrame, spec: FeatureSpec, run_name: str, limit: int, candidates,
+                   model_dir: str, trials: int) -> DataFrame:
+    """The cohort rows and the pooled row of one configuration."""
+    from wearcast.plans.scores import _pooled
+
+    params = best_params(search_params(feats_df, trials))
+    models, scores = _cohort_fits(spark, feats_df, spec, run_name, limit, candidates, model_dir, params)
+    config = {"run_name": F.lit(run_name), "sample_rate": F.lit(spec.rate), "window_minutes": F.lit(spec.window_minutes)}
+    cohort = cohort_results_from_scores(scores, models).withColumns({**config, "scope": F.lit("cohort")})
+    trained = [m for m in models.values() if m]
+    if trained:
+        cohort = cohort.join(_saved_size_kb(spark, model_dir), "cohort", "left")
+    else:
+        cohort = cohort.withColumn("binary_size_kb", F.lit(None).cast("double"))
+    # An aggregate without groups gives one row even if no cohort could be trained.
+    pooled = _pooled(scores)[1].agg(*[F.first(c).alias(c) for c in LOG_METRICS]).withColumns({
+        **config, "scope": F.lit("pooled"), "cohort": F.lit(None).cast("int"),
+        "binary_model": F.lit(MODEL_NAMES[trained[0].gate.family] if trained else ""),
+        "multiclass_model": F.lit(MODEL_NAMES[trained[0].refiner.family] if trained else ""),
+        "binary_threshold": F.lit(None).cast("double"), "binary_size_kb": F.lit(None).cast("double")})
+    return cohort.select(*SWEEP_COLUMNS).unionByName(pooled.select(*SWEEP_COLUMNS))

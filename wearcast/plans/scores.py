@@ -58,11 +58,11 @@ def cohort_results(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Five metrics per stage for every configuration's test rows.
 
     With ``out`` the rows are written to the results table; a rerun replaces
-    its own configurations' rows (partitioned by run name).
+    its own configurations' rows and no others.
     """
     df = _cohort_results(common.model_scores(spark, root))
     if out:
-        sinks.write_partitioned(df, out, "run_name")
+        sinks.write_partitioned(df, out, M.CONFIG)
     return df
 
 
@@ -85,7 +85,7 @@ def pooled_results(spark: SparkSession, root: str, out: str | None = None) -> Da
     df = configs.join(wide, list(M.POOLED), "left").select(*M.POOLED, *cols)
     if out:
         sinks.write_table(df, f"{out}/results")
-        sinks.write_json_lines(_documents(cells), f"{out}/documents")
+        write_run_documents(_documents(cells), f"{out}/documents")
     return df
 
 
@@ -93,6 +93,12 @@ def _documents(pooled_cells: DataFrame) -> DataFrame:
     return M.metric_documents(pooled_cells, M.pooled_long(pooled_cells))
 
 
+def write_run_documents(documents: DataFrame, path: str) -> None:
+    """One JSON document per run, with its configurations and stages in a list."""
+    entry = F.struct(*[c for c in documents.columns if c != "run_name"])
+    sinks.write_json_lines(documents.groupBy("run_name").agg(F.array_sort(F.collect_list(entry)).alias("results")), path)
+
+
 def pooled_metric_documents(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Pooled accuracy, MCC, F1 and the dense confusion matrix per stage.
 
@@ -101,7 +107,7 @@ def pooled_metric_documents(spark: SparkSession, root: str, out: str | None = No
     cells, _ = _pooled(common.model_scores(spark, root))
     df = _documents(cells)
     if out:
-        df.write.mode("overwrite").partitionBy("run_name").json(out)
+        write_run_documents(df, out)
     return df
 
 

@@ -12,14 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_partitioned(df: DataFrame, path: str, by: str, order: str | None = None, fmt: str = "parquet") -> None:
-    cols = [by] + ([order] if order else [])
+def write_partitioned(df: DataFrame, path: str, by: str | tuple[str, ...], order: str | None = None, fmt: str = "parquet") -> None:
+    keys = [by] if isinstance(by, str) else list(by)
+    cols = keys + ([order] if order else [])
     (
         df.repartitionByRange(*cols)
         .sortWithinPartitions(*cols)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(by)
+        .partitionBy(*keys)
         .format(fmt)
         .save(path)
     )
