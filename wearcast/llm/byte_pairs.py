@@ -122,8 +122,8 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
                 pieces, words = Numbered(), Numbered()
                 in_texts = [np.fromiter(map(pieces.__getitem__, _pieces(t)), np.int64) for t in texts[cut[0]: cut[-1] + 1]]
                 in_pieces = [[words[w] for w in find(p)] for p in pieces]
-                ends = _ends([len(p) for p in in_pieces])
-                numbers = [_ragged(np.fromiter(chain.from_iterable(in_pieces), np.uint32), ends, t) for t in in_texts]
+                flat, ends = np.fromiter(chain.from_iterable(in_pieces), np.uint32), _ends([len(p) for p in in_pieces])
+                numbers = [_ragged(flat, ends, t) for t in in_texts]
                 coded = [w.encode() for w in words]
                 ranges = np.fromiter((zlib.crc32(w) % _RANGES for w in coded), np.uint8, len(coded))
                 sent = [(r, [coded[i] for i in np.flatnonzero(ranges == r).tolist()]) for r in np.unique(ranges).tolist()]
