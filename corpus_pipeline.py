@@ -13,8 +13,10 @@ from wearcast.session import work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in which no language is recognised."""
+    """Drop texts in which no language is recognised; if there is none to learn from, those without a letter."""
     model = language.train_language_model(docs)
+    if not model.languages:
+        return docs.where(language.has_letters())
     return language.identify_languages(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select("row.*")
 
 

@@ -59,6 +59,22 @@ def test_line_model_tells_held_out_texts_apart(spark, data_root):
     assert np.mean(good) > 0.97 and np.mean(bad) < 0.3
 
 
+@pytest.mark.parametrize("labels", [[], [(1, None), (2, None)], [(1, 0), (2, 0)], [(i, i % 2) for i in range(100, 200)]])
+def test_plain_measures_decide_without_usable_labels(spark, labels):
+    sound = " ".join(f"word{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, sound), (2, sound + ".\nMore."), (3, "too short"), (4, None), (5, "")], "doc_id long, text string")
+    model = quality.fit_line_model(docs, spark.createDataFrame(labels, "doc_id long, quality int"))
+    assert {r.row.doc_id: (r.kept, r.content_share) for r in quality.judge_texts(docs, model).collect()} == {
+        1: (True, 1), 2: (True, 1), 3: (False, 1), 4: (False, 0), 5: (False, 0)}
+
+
+def test_labelled_sample_is_drawn_from_present_texts(spark, small_docs, data_root):
+    labels = spark.read.parquet(os.path.join(data_root, "sf0.001", "labels.parquet"))
+    absent = spark.range(10**9, 10**9 + 5000).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
+    want, got = (quality.fit_line_model(small_docs, x, texts=50) for x in (labels.select("doc_id", "quality"), labels.select("doc_id", "quality").union(absent)))
+    assert np.allclose(want["lines"], got["lines"])
+
+
 def test_languages_of_held_out_texts(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     model = language.train_language_model(docs.where(~language.held_out()))

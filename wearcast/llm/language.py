@@ -78,6 +78,11 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col:
     return fit_languages(rows[0].to_pylist(), rows[1].to_pylist())
 
 
+def has_letters(text_col: str = "text") -> F.Column:
+    """Whether a text has a letter of any script; false for null texts."""
+    return F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``row`` (a struct of all columns), ``lang_pred`` and ``score`` (0 to 1) of every row.
 
@@ -85,7 +90,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     are ``und`` with score 0.
     """
     packed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).cast("string").alias("text"),
-                         F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+                         has_letters(text_col).alias("letters"))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)

@@ -119,8 +119,6 @@ def train_lines(samples: list[tuple[np.ndarray, int]], rounds: int = 150, rate:
 
     Forward and backward sums run over all texts at once, line by line.
     """
-    if not samples:
-        return {"lines": np.zeros((11, 2)), "pairs": np.zeros((2, 2))}
     longest = max(len(f) for f, _ in samples)
     x = np.zeros((len(samples), longest, samples[0][0].shape[1]))
     there = np.zeros((len(samples), longest), bool)
@@ -172,19 +170,26 @@ def decode_lines(model: dict[str, np.ndarray], owner: np.ndarray, features: np.n
     return label
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> dict[str, np.ndarray]:
-    """Train on at most ``texts`` labelled texts, drawn by a hash of their ids."""
-    drawn = labels.where("quality is not null").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
+def fit_line_model(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> dict[str, np.ndarray] | None:
+    """Train on at most ``texts`` labelled texts of ``docs``, drawn by a hash of their ids.
+
+    None unless both good and bad texts are drawn: one kind alone does not show what tells them apart.
+    """
+    present = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0d]")).select("doc_id")
+    drawn = labels.where("quality is not null").join(present, "doc_id", "left_semi").select("doc_id", "quality").orderBy(
+        F.xxhash64("doc_id"), "doc_id").limit(texts)
     sample = docs.join(F.broadcast(drawn), "doc_id").where("text is not null").select(F.substring("text", 1, 20_000).alias("text"), "quality").toArrow()
     out, owner, features = measure(sample["text"].combine_chunks())
     cuts = np.searchsorted(owner, np.arange(sample.num_rows + 1))
-    return train_lines([(features[a:b][:TRAINING_LINES], int(q > 0)) for a, b, q in zip(cuts, cuts[1:], sample["quality"].to_pylist(), strict=False) if b > a])
+    samples = [(features[a:b][:TRAINING_LINES], int(q > 0)) for a, b, q in zip(cuts, cuts[1:], sample["quality"].to_pylist(), strict=False) if b > a]
+    return train_lines(samples) if len({label for _, label in samples}) == 2 else None
 
 
-def judge_texts(docs: DataFrame, model: dict[str, np.ndarray], text_col: str = "text", min_content: float = MIN_CONTENT) -> DataFrame:
+def judge_texts(docs: DataFrame, model: dict[str, np.ndarray] | None, text_col: str = "text", min_content: float = MIN_CONTENT) -> DataFrame:
     """``docs`` with its measures, ``content_share`` of each text's words, and ``kept``.
 
-    Null or empty texts have no words and are not kept.
+    Null or empty texts have no words and are not kept.  Without a model all lines
+    count as content, so that the plain measures alone decide.
     """
     others = [F.col(f"`{c}`") for c in docs.columns]
     packed = docs.select(F.struct(*others).alias("row"), F.col(text_col).cast("string").alias("text"))
@@ -198,7 +203,8 @@ def judge_texts(docs: DataFrame, model: dict[str, np.ndarray], text_col: str = "
                 rows = batch.slice(cut[0], len(cut))
                 out, owner, features = measure(rows["text"])
                 line_words = out.pop("_line_words")
-                content = np.bincount(owner, line_words * decode_lines(model, owner, features), len(cut)) if len(owner) else np.zeros(len(cut))
+                label = decode_lines(model, owner, features) if model and len(owner) else 1
+                content = np.bincount(owner, line_words * label, len(cut))
                 share = content / np.maximum(out["n_words"], 1)
                 yield pa.record_batch({"row": rows["row"], **out, "content_share": share, "kept": ~out["base_failed"] & (share >= min_content)})
 
