@@ -1,5 +1,6 @@
 import os
 import re
+import textwrap
 from collections import Counter
 from hashlib import sha256
 
@@ -117,6 +118,29 @@ def test_licences_by_text_and_by_line(spark):
                    None: (["MIT"], "MIT"), 7: (["MIT"], "MIT")}
 
 
+def wrapped(text, width):
+    """A text with its paragraphs wrapped anew; copyright statements keep their own lines."""
+    parts = re.split(r"\n\s*\n|^(\s*Copyright (?:\(C\)|\[).*)\n", text, flags=re.M | re.I)
+    return "\n".join(p if re.match(r"\s*Copyright [([]", p, re.I) else textwrap.fill(" ".join(p.split()), width, break_long_words=False) for p in parts if p)
+
+
+def test_whole_licences_at_any_line_width(spark):
+    texts = {p.stem: p.read_text() for p in licences._FOLDER.glob("*.txt")}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0", "Unlicense"} <= set(texts)
+    rows = [(f"{name} {width}", wrapped(text.replace("<year>", "2019"), width)) for name, text in texts.items() for width in (*range(40, 121, 3), 10**6)]
+    got = licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), licences.known_licences(spark)).collect()
+    assert [r.doc_id for r in got if r.text_licence != r.doc_id.split()[0]] == [] and len(got) == len(rows)
+
+
+def test_copyright_statements_do_not_count(spark):
+    isc = (licences._FOLDER / "ISC.txt").read_text()
+    # Made-up holders.
+    lines = ["Copyright 2019 A. Person", "(c) A. Person", "© 2020 A. Person", "Copyright A. Person and others", "Copyright by The Authors", "Copyright (c) 2001-2004, A. Person. All rights reserved."]
+    rows = [(i, isc.replace("Copyright (c) <year> <copyright holders>", line)) for i, line in enumerate(lines)]
+    got = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), licences.known_licences(spark)).collect()
+    assert {r.doc_id: r.text_licence for r in got} == dict.fromkeys(range(len(lines)), "ISC")
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, quality int")
     assert quality.judge_texts(none, quality.fit_line_model(none.drop("quality"), none)).count() == 0
