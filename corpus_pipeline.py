@@ -27,9 +27,15 @@ def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, keep the document with the smallest id."""
-    groups = near_copies.group_near_copies(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(groups, "doc_id", "left_semi").select(docs.columns)
+    """Of each group of near copies, keep the document with the smallest id.
+
+    Rows with equal ids are one document: they stay or go together, and of those with
+    equal texts one stays.  Rows without an id belong to no group and all stay.
+    """
+    first = near_copies.group_near_copies(docs).where("doc_id = component_id").groupBy("doc_id").agg((F.count(F.lit(1)) > 1).alias("id_recurs"))
+    found = docs.join(first, "doc_id")
+    once = found.where("id_recurs").dropDuplicates(["doc_id", "text"])
+    return found.where("not id_recurs").union(once).select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def first_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
