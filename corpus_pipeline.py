@@ -13,7 +13,10 @@ from wearcast.session import work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in which no language is recognised; if there is none to learn from, those without a letter."""
+    """Drop texts without a letter.
+
+    Every other text is given the likeliest of the known languages and stays, however low its score.
+    """
     model = language.train_language_model(docs)
     if not model.languages:
         return docs.where(language.has_letters())
