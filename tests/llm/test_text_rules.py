@@ -127,7 +127,7 @@ def wrapped(text, width):
 def test_whole_licences_at_any_line_width(spark):
     texts = {p.stem: p.read_text() for p in licences._FOLDER.glob("*.txt")}
     assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0", "Unlicense"} <= set(texts)
-    rows = [(f"{name} {width}", wrapped(text.replace("<year>", "2019"), width)) for name, text in texts.items() for width in (*range(40, 121, 3), 10**6)]
+    rows = [(f"{name} {width}", wrapped(text.replace("\nCopyright (c) <year>", "\nCopyright (c) 2019"), width)) for name, text in texts.items() for width in (*range(40, 121, 3), 10**6)]
     got = licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), licences.known_licences(spark)).collect()
     assert [r.doc_id for r in got if r.text_licence != r.doc_id.split()[0]] == [] and len(got) == len(rows)
 
