@@ -4,7 +4,7 @@ import random
 import numpy as np
 import tiktoken
 
-from wearcast.llm.byte_pairs import PATTERN, decode_ids, encode_texts, read_ranks
+from wearcast.llm.byte_pairs import PATTERN, decode_ids, encode_texts, merge_word, read_ranks
 
 
 def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, data_root):
@@ -26,3 +26,11 @@ def test_ids_equal_those_of_the_library_and_decode_to_the_text(spark, data_root)
 def test_empty_table(spark):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), ranks).count() == 0
+
+
+def test_very_long_words_end_soon_with_the_ids_of_the_library():
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(8)
+    words = ["x" * 100_000, "".join(rng.choices("abcdeé", k=100_000)), "漢字" * 9000, "".join(rng.choices("aab", k=300))]
+    assert all(merge_word(w.encode(), ranks) == library.encode_ordinary(w) for w in words)

@@ -39,3 +39,9 @@ def test_recall_and_precision_against_brute_force(spark, monkeypatch):
 
 def test_empty_table(spark):
     assert group_near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_of_each_length_are_compared(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.0]), (3, [1.0, 2.0]), (4, [1.0, 2.01]), (5, [2.0, 4.0, 6.0]), (6, [-1.0, 2.0, 0.0]), (7, [3.0])]
+    got = group_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 1, True), (2, 2, 1, False), (3, 1, 3, True), (4, 1, 3, False), (5, 2, 1, False), (6, 0, 6, True), (7, 0, 7, True)]

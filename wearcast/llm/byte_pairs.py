@@ -2,7 +2,8 @@
 
 Texts are split by the pattern into words, and each distinct word is encoded once: a
 fold over an array of its bytes joins the neighbouring pair of lowest rank until none is
-left.  Documents travel in compressed blocks, as numbers of the block's distinct words.  A
+left.  Very long words, for which that would take too many steps, are merged with a queue
+of pairs instead.  Documents travel in compressed blocks, as numbers of the block's distinct words.  A
 block sends those words to the tasks that encode them and gets back their ids in the order
 sent, so texts are split once and neither texts nor single words are shuffled row by row.
 """
@@ -11,10 +12,12 @@ from __future__ import annotations
 
 import base64
 import json
+import math
 import os
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 from pathlib import Path
 
@@ -30,8 +33,8 @@ from .blocks import pack, unpack
 from .tokens import Numbered, ids_column
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_BLOCK_BYTES = 6 << 20
-_RANGES = 64
+_BLOCK_BYTES = 4 << 20
+_FOLDED = 256  # bytes of a word that the fold encodes
 _BUCKETS = 1 << 15
 _NEVER = 1 << 30
 _BLOCK = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("n_words", pa.list_(pa.int64())), ("numbers", pa.binary()),
@@ -97,6 +100,33 @@ def encode_word(word: Column, rank) -> Column:
     return _bound(F.decode(word, "ISO-8859-1"), fold)
 
 
+def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The ids of one word: its pairs wait in a queue by rank, then place."""
+    ends, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))  # of the part that starts at a byte
+    queue = [(r, i, i + 2) for i in range(len(word) - 1) if (r := ranks.get(word[i: i + 2])) is not None]
+    heapify(queue)
+
+    def offer(i: int) -> None:
+        if i >= 0 and ends[i] < len(word) and (r := ranks.get(word[i: (end := ends[ends[i]])])) is not None:
+            heappush(queue, (r, i, end))
+
+    while queue:
+        _, i, end = heappop(queue)
+        # Skip a pair if one of its parts has changed since.
+        if ends[i] < 0 or ends[i] >= end or ends[ends[i]] != end:
+            continue
+        ends[ends[i]], ends[i] = -1, end
+        if end < len(word):
+            before[end] = i
+        offer(before[i])
+        offer(i)
+    out, i = [], 0
+    while i < len(word):
+        out.append(ranks[word[i: ends[i]]])
+        i = ends[i]
+    return out
+
+
 def _pieces(text: str) -> list[str]:
     """The text cut before spaces, where a new word starts in any case."""
     if "\0" in text or _SPACE_IN_GAP.search(text):
@@ -114,18 +144,17 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
         """Blocks of texts as numbers of their distinct words, and those words dealt into ranges."""
         find, made = regex.compile(pattern).findall, 0
         for batch in batches:
-            texts = [t or "" for t in batch["text"].to_pylist()]
-            size = np.cumsum([len(t) for t in texts])
+            size = np.cumsum([len(t or "") for t in batch["text"].to_pylist()])
             for cut in np.split(np.arange(len(size)), np.flatnonzero(np.diff(size // _BLOCK_BYTES)) + 1):
                 if not len(cut):
                     continue
                 pieces, words = Numbered(), Numbered()
-                in_texts = [np.fromiter(map(pieces.__getitem__, _pieces(t)), np.int64) for t in texts[cut[0]: cut[-1] + 1]]
+                in_texts = [np.fromiter(map(pieces.__getitem__, _pieces(t)), np.int64) for t in [t or "" for t in batch["text"].slice(cut[0], len(cut)).to_pylist()]]
                 in_pieces = [[words[w] for w in find(p)] for p in pieces]
                 flat, ends = np.fromiter(chain.from_iterable(in_pieces), np.uint32), _ends([len(p) for p in in_pieces])
                 numbers = [_ragged(flat, ends, t) for t in in_texts]
                 coded = [w.encode() for w in words]
-                ranges = np.fromiter((zlib.crc32(w) % _RANGES for w in coded), np.uint8, len(coded))
+                ranges = np.fromiter((zlib.crc32(w) % ranges_wanted for w in coded), np.uint32, len(coded))
                 sent = [(r, [coded[i] for i in np.flatnonzero(ranges == r).tolist()]) for r in np.unique(ranges).tolist()]
                 row = {"block": TaskContext.get().partitionId() << 32 | made, "doc_ids": batch["doc_id"].slice(cut[0], len(cut)).to_pylist(),
                        "n_words": [len(t) for t in numbers], "numbers": pack(np.concatenate(numbers)), "ranges": pack(ranges),
@@ -138,7 +167,7 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
-                present = np.unique(unpack(row["ranges"], np.uint8)).tolist()
+                present = np.unique(unpack(row["ranges"], np.uint32)).tolist()
                 yield pa.record_batch([pa.array(present, pa.int64()), pa.array([row["block"]] * len(present), pa.int64()),
                                        pa.array(row["lengths"], pa.binary()), pa.array(row["words"], pa.binary())],
                                       names=["range", "block", "lengths", "words"])
@@ -149,7 +178,9 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
 
     def distinct(table: pa.Table) -> pa.Table:
         found = list({w for i in range(table.num_rows) for w in read(table.slice(i, 1).to_pylist()[0])})
-        return pa.table({"range": pa.array([table["range"][0].as_py()] * len(found), pa.int64()), "word": pa.array(found, pa.binary())})
+        long = [merge_word(w, read_ranks(rank_file)) if len(w) > _FOLDED else None for w in found]
+        return pa.table({"range": pa.array([table["range"][0].as_py()] * len(found), pa.int64()), "word": pa.array(found, pa.binary()),
+                         "long": pa.array(long, pa.list_(pa.int32()))})
 
     def answer(sent: pa.Table, encoded: pa.Table) -> pa.Table:
         number = {w: i for i, w in enumerate(encoded["word"].to_pylist())}
@@ -168,7 +199,7 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
         got = sorted(answers.to_pylist(), key=lambda a: a["range"])
         for row in texts.to_pylist():
             lengths, flat = (np.concatenate([np.zeros(0, np.uint32), *(unpack(a[c], np.uint32) for a in got)]) for c in ("lengths", "ids"))
-            ranges = unpack(row["ranges"], np.uint8)
+            ranges = unpack(row["ranges"], np.uint32)
             place = np.empty(len(ranges), np.int64)  # of each word among the answers, which come by range
             place[np.argsort(ranges, kind="stable")] = np.arange(len(ranges))
             words = place[unpack(row["numbers"], np.uint32)]
@@ -179,11 +210,15 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
         return pa.table({"doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": counts, "ids": ids_column(np.concatenate(ids), counts)})
 
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    # Distinct words grow about as the square root of the text, and so do the ranges they are dealt into.
+    size = own.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    ranges_wanted = 8 + 3 * math.isqrt(size >> 20)
     blocks = own.mapInArrow(bundle, "block long, doc_ids array<long>, n_words array<long>, numbers binary, ranges binary, "
                                      "lengths array<binary>, words array<binary>").repartition("block")
     sent = blocks.mapInArrow(words, "range long, block long, lengths binary, words binary")
     rank = rank_of(docs.sparkSession, read_ranks(rank_file))
-    encoded = sent.groupBy("range").applyInArrow(distinct, "range long, word binary").select("range", "word", encode_word(F.col("word"), rank).alias("ids"))
+    encoded = sent.groupBy("range").applyInArrow(distinct, "range long, word binary, long array<int>").select(
+        "range", "word", F.when(F.col("long").isNotNull(), F.col("long")).otherwise(encode_word(F.col("word"), rank)).alias("ids"))
     answers = sent.groupBy("range").cogroup(encoded.groupBy("range")).applyInArrow(answer, "range long, block long, lengths binary, ids binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, "doc_id long, n_tokens long, ids binary")
 

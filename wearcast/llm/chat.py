@@ -4,7 +4,7 @@ A turn becomes ``<|im_start|>role\ntext<|im_end|>\n``.  Every rendered turn is p
 again; if that does not give back its role and text, what conflicts with the grammar is
 escaped, and the turn is rendered and parsed once more.  In texts, the escape puts one
 ``~`` after the ``<`` of a control string, or one more where some stand there already;
-in roles, it is percent-encoding.
+in roles, it is percent-encoding.  A rendered turn so holds two control strings, its own.
 
 Each turn is a row of its own, so a conversation may have any length.
 """
@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
+# A turn's text ends at the first control string, whichever it is.
+_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_(?:(end)\|>\n|(?:start|end)\|>)", re.DOTALL)
+_CONTROL_STRING = re.compile(r"<\|im_(?:start|end)\|>")
 _CONTROL = re.compile(r"<(~*)\|(im_start|im_end)\|>")
 _ESCAPED = re.compile(r"<~(~*)\|(im_start|im_end)\|>")
 
@@ -41,7 +43,7 @@ def parse(rendered: str) -> list[tuple[str, str]] | None:
     turns, at = [], 0
     while at < len(rendered):
         found = _TURN.match(rendered, at)
-        if not found:
+        if not found or not found[3] or _CONTROL_STRING.search(found[1]):
             return None
         turns.append((unquote(found[1]), unescape(found[2])))
         at = found.end()

@@ -21,7 +21,6 @@ from .words import joined_bytes
 NGRAMS = (1, 2, 3)
 LANDMARKS = 200
 TRAINING_TEXTS = 3000
-TRAINING_CHARS = 10_000  # of each training text
 _SLOTS = 1 << 13  # n-grams are hashed to this many
 _BATCH_BYTES, _BATCH_ROWS = 1 << 20, 512
 UNKNOWN = "und"
@@ -58,7 +57,12 @@ def fit_languages(texts: list[str], languages: list[str], landmarks: int = LANDM
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((_SLOTS, 0), np.float32), np.zeros((1, 0), np.float32))
-    x = presences(pa.array(texts, pa.string()))
+    return fit_presences(presences(pa.array(texts, pa.string())), languages, landmarks, ridge)
+
+
+def fit_presences(x: np.ndarray, languages: list[str], landmarks: int = LANDMARKS, ridge: float = 1e-2) -> LanguageModel:
+    """The same from what ``presences`` gives for the texts."""
+    names = sorted(set(languages))
     marks = x[:landmarks]
     value, vector = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     good = value > 1e-6 * value[-1]
@@ -72,10 +76,30 @@ def fit_languages(texts: list[str], languages: list[str], landmarks: int = LANDM
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
                          texts: int = TRAINING_TEXTS) -> LanguageModel:
-    """Fit on at most ``texts`` labelled texts, drawn by a hash of their ids."""
-    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).orderBy(
-        F.xxhash64(id_col), id_col).select(F.substring(text_col, 1, TRAINING_CHARS), lang_col).limit(texts).toArrow()
-    return fit_languages(rows[0].to_pylist(), rows[1].to_pylist())
+    """Fit on at most ``texts`` labelled texts, drawn by a hash of their ids.
+
+    Whole texts are read where they lie; only the slots they fill come to the driver.
+    """
+    own = labelled.select(F.xxhash64(id_col).alias("order"), F.xxhash64(text_col).alias("same"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
+    usable = own.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    drawn = usable.select("order", "same").orderBy("order", "same").limit(texts)
+
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1)
+                slots = np.flatnonzero(presences(row["text"])[0]).astype(np.int32)
+                yield pa.record_batch({"order": row["order"], "same": row["same"], "lang": row["lang"], "slots": pa.array([slots], pa.list_(pa.int32()))})
+
+    # At most ``texts`` short rows are drawn, so they fit beside any task.
+    rows = usable.join(F.broadcast(drawn.distinct()), ["order", "same"], "left_semi").mapInArrow(
+        fill, "order long, same long, lang string, slots array<int>").orderBy("order", "same", "lang").limit(texts).toArrow()
+    if not rows.num_rows:
+        return fit_languages([], [])
+    x = np.zeros((rows.num_rows, _SLOTS), np.float32)
+    for i, slots in enumerate(rows["slots"].to_pylist()):
+        x[i, slots] = 1 / np.sqrt(len(slots))
+    return fit_presences(x, rows["lang"].to_pylist())
 
 
 def has_letters(text_col: str = "text") -> F.Column:

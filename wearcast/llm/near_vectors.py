@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_dir
+from .cells import by_length, cell_numbers
 from .components import connected_components
 
 COSINE = 0.95
@@ -51,40 +52,42 @@ def group_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
 
     ``n_links`` counts the other vectors found with at least ``cosine``; ``component_id``
     is the smallest id that links lead to; ``kept`` marks the vector with that id.
-    Vectors that are null, zero, of another length than most, or hold null or non-finite
-    components link with nothing.  A null id has null ``component_id`` and is not kept.
+    Vectors that are null, zero, or hold null or non-finite components link with nothing, and
+    vectors of different lengths never link.  A null id has null ``component_id`` and is not kept.
     """
     spark = vectors.sparkSession
     path = work_dir(spark, "near-vectors")
     own = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))) & F.exists("v", lambda x: x != 0)
     usable = own.where(F.col("vec_id").isNotNull() & finite)
-    usual = usable.groupBy(F.size("v").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if usual is None:
-        return own.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.col("vec_id").isNotNull().alias("kept"))
-    usable.where(F.size("v") == usual.length).groupBy("v").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")).write.parquet(f"{path}/distinct")
+    usable.groupBy("v").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")).write.parquet(f"{path}/distinct")
     distinct = spark.read.parquet(f"{path}/distinct")
 
     total = distinct.count()
     sample = distinct.orderBy(F.xxhash64("id"), "id").select("v").limit(PIVOT_SAMPLE).toArrow()["v"].combine_chunks()
     # Lists grow as the square root of the number of vectors, like the number of pivots.
-    pivots = choose_pivots(_units(sample), min(max(64, 2 * math.isqrt(total)), PIVOT_SAMPLE)).astype(np.float32)
-    k = min(nearest, len(pivots))
-    least = min(shared, k)
+    count = min(max(64, 2 * math.isqrt(total)), PIVOT_SAMPLE)
+    pivots = {n: choose_pivots(_scaled(x), count).astype(np.float32) for n, _, x in by_length(sample)}
+
+    def pivots_of(length: int) -> np.ndarray:
+        # Vectors of a length that the sample lacks are rare; all of them meet at one pivot.
+        return pivots[length] if length in pivots else np.eye(1, length, dtype=np.float32)
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a in range(0, len(batch), 2000):
-                part = batch.slice(a, 2000)
-                near = np.argpartition(-(_units(part["v"]).astype(np.float32) @ pivots.T), k - 1, axis=1)[:, :k]
-                near = np.sort(near, axis=1).astype(np.int32)
-                yield pa.record_batch({"id": part["id"], "copies": part["copies"], "v": part["v"],
-                                       "pivots": pa.FixedSizeListArray.from_arrays(near.ravel(), k).cast(pa.list_(pa.int32()))})
-
-    distinct.mapInArrow(describe, "id long, copies long, v array<double>, pivots array<int>").write.parquet(f"{path}/described")
+                for length, at, x in by_length(batch["v"].slice(a, 2000)):
+                    part, own = batch.take(pa.array(at + a)), pivots_of(length)
+                    k = min(nearest, len(own))
+                    near = np.argpartition(-(_scaled(x).astype(np.float32) @ own.T), k - 1, axis=1)[:, :k]
+                    near = cell_numbers(length, np.sort(near, axis=1))
+                    yield pa.record_batch({"id": part["id"], "copies": part["copies"], "v": part["v"],
+                                           "pivots": pa.FixedSizeListArray.from_arrays(near.ravel(), k).cast(pa.list_(pa.int64()))})
+
+    distinct.select("id", "copies", "v").mapInArrow(describe, "id long, copies long, v array<double>, pivots array<long>").write.parquet(f"{path}/described")
     described = spark.read.parquet(f"{path}/described")
     # Vectors that share enough pivots share one of these.
-    lists = described.withColumn("pivot", F.explode(F.slice("pivots", 1, k - least + 1)))
+    lists = described.withColumn("pivot", F.explode(F.slice("pivots", 1, F.size("pivots") - F.least(F.size("pivots"), F.lit(shared)) + 1)))
     lengths = lists.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / _BLOCK).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -97,9 +100,10 @@ def group_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
         unit = _units(table["v"].combine_chunks())
         names, place = np.unique(table["pivots"].combine_chunks().flatten().to_numpy(), return_inverse=True)
         near = np.zeros((len(ids), len(names)), np.float32)
+        k = len(place) // len(ids)
         near[np.repeat(np.arange(len(ids)), k), place] = 1
         before = near[:, names < pivot]
-        link = (unit @ unit.T >= cosine) & (near @ near.T >= least) & (before @ before.T == 0)
+        link = (unit @ unit.T >= cosine) & (near @ near.T >= min(shared, k)) & (before @ before.T == 0)
         np.fill_diagonal(link, False)
         if low != high:
             link &= mine[:, None] != mine[None, :]
@@ -127,7 +131,10 @@ def group_near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: s
 
 def _units(vectors: pa.Array) -> np.ndarray:
     """The rows of a list column scaled to length 1."""
-    x = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1) if len(vectors) else np.zeros((0, 1))
+    return _scaled(vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1))
+
+
+def _scaled(x: np.ndarray) -> np.ndarray:
     x = x / np.maximum(np.abs(x).max(axis=1, keepdims=True), 1e-300)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 

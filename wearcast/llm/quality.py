@@ -23,14 +23,15 @@ MAX_REPEATED = 30  # per cent of words in repeated windows
 REPEAT_WINDOW = 8
 MIN_CONTENT = 0.5  # share of words in content lines
 TRAINING_TEXTS = 2000
-TRAINING_LINES = 40  # of each text
+TRAINING_LINES = 40  # long texts are learnt in stretches of so many lines
 _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CLASSES = np.zeros((4, 256), bool)  # letters (all bytes above ASCII among them), digits, sentence marks, symbols
 _CLASSES[0, [*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _CLASSES[1, 48:58] = True
 _CLASSES[2, list(b".,;:!?'\"-()")] = True
 _CLASSES[3] = _SYMBOLS
-_BATCH_BYTES = 2 << 20
+_BATCH_BYTES = 1 << 19
+_FEATURES = 11  # of each line
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean"
 
 
@@ -98,7 +99,7 @@ def measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndar
         np.log1p(in_line) / 5, np.minimum(size / np.maximum(in_line, 1), 30) / 10,
         np.minimum((capital[lines.ends] - capital[lines.starts]) / np.maximum(in_line, 1), 2),
         np.isin(data[lines.ends - 1], list(b".!?:;\"')")),
-    ]) if len(raw) else np.zeros((0, 11))
+    ]) if len(raw) else np.zeros((0, _FEATURES))
     return out | {"_line_words": in_line}, lines.owner, f
 
 
@@ -114,21 +115,30 @@ def _padded(owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, np.arange(len(owner)) - np.flatnonzero(new)[row] if len(owner) else row
 
 
-def train_lines(samples: list[tuple[np.ndarray, int]], rounds: int = 150, rate: float = 0.1) -> dict[str, np.ndarray]:
-    """Fit the field to texts' line features and labels (1: content) by gradient ascent with Adam's step sizes.
+def stretches(features: np.ndarray, label: int) -> list[tuple[np.ndarray, int, float]]:
+    """A text's lines in stretches of at most ``TRAINING_LINES``, each with its label and the weight of a line.
 
-    Forward and backward sums run over all texts at once, line by line.
+    A text counts once, however many lines it has.
     """
-    longest = max(len(f) for f, _ in samples)
+    return [(features[a: a + TRAINING_LINES], label, 1 / len(features)) for a in range(0, len(features), TRAINING_LINES)]
+
+
+def train_lines(samples: list[tuple[np.ndarray, int, float]], rounds: int = 150, rate: float = 0.1) -> dict[str, np.ndarray]:
+    """Fit the field to stretches of lines and their labels (1: content) by gradient ascent with Adam's step sizes.
+
+    Forward and backward sums run over all stretches at once, line by line.
+    """
+    longest = max(len(f) for f, *_ in samples)
     x = np.zeros((len(samples), longest, samples[0][0].shape[1]))
     there = np.zeros((len(samples), longest), bool)
-    for i, (f, _) in enumerate(samples):
+    for i, (f, *_) in enumerate(samples):
         x[i, : len(f)], there[i, : len(f)] = f, True
-    y = np.array([label for _, label in samples])
+    y = np.array([label for _, label, _ in samples])
     truth = np.eye(2)[y][:, None, :] * there[..., None]
     w, pairs = np.zeros((x.shape[2], 2)), np.zeros((2, 2))
     lengths = there.sum(axis=1)
-    weight = 1 / lengths  # a text counts once, however many lines it has
+    weight = np.array([w for *_, w in samples])
+    texts = weight @ lengths
     mean, power = np.zeros(w.size + 4), np.zeros(w.size + 4)
     for k in range(1, rounds + 1):
         score = x @ w
@@ -144,7 +154,7 @@ def train_lines(samples: list[tuple[np.ndarray, int]], rounds: int = 150, rate:
         seen = np.zeros((2, 2))
         np.add.at(seen, (y, y), weight * (lengths - 1))
         slope = np.concatenate([np.tensordot(x, (truth - one) * weight[:, None, None], ((0, 1), (0, 1))).ravel(),
-                                (seen - np.tensordot(weight, two, 1).sum(axis=0)).ravel()]) / len(samples)
+                                (seen - np.tensordot(weight, two, 1).sum(axis=0)).ravel()]) / texts
         slope -= 1e-4 * np.concatenate([w.ravel(), pairs.ravel()])
         mean, power = 0.9 * mean + 0.1 * slope, 0.99 * power + 0.01 * slope**2
         step = rate * mean / (1 - 0.9**k) / (np.sqrt(power / (1 - 0.99**k)) + 1e-8)
@@ -178,11 +188,19 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEX
     present = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0d]")).select("doc_id")
     drawn = labels.where("quality is not null").join(present, "doc_id", "left_semi").select("doc_id", "quality").orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(texts)
-    sample = docs.join(F.broadcast(drawn), "doc_id").where("text is not null").select(F.substring("text", 1, 20_000).alias("text"), "quality").toArrow()
-    out, owner, features = measure(sample["text"].combine_chunks())
-    cuts = np.searchsorted(owner, np.arange(sample.num_rows + 1))
-    samples = [(features[a:b][:TRAINING_LINES], int(q > 0)) for a, b, q in zip(cuts, cuts[1:], sample["quality"].to_pylist(), strict=False) if b > a]
-    return train_lines(samples) if len({label for _, label in samples}) == 2 else None
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                row = batch.slice(i, 1)
+                yield pa.record_batch({"doc_id": row["doc_id"], "quality": row["quality"], "lines": pa.array([measure(row["text"])[2].astype(np.float32).tobytes()], pa.binary())})
+
+    # Whole texts are read where they lie; their lines' features come to the driver.
+    own = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    sample = own.where("text is not null").join(F.broadcast(drawn.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("quality").cast("double").alias("quality"))), "doc_id").select(
+        "doc_id", "text", "quality").mapInArrow(describe, "doc_id string, quality double, lines binary").orderBy("doc_id", "lines").toArrow()
+    samples = [s for q, lines in zip(sample["quality"].to_pylist(), sample["lines"].to_pylist(), strict=True)
+               if lines for s in stretches(np.frombuffer(lines, np.float32).reshape(-1, _FEATURES).astype(np.float64), int(q > 0))]
+    return train_lines(samples) if len({label for _, label, _ in samples}) == 2 else None
 
 
 def judge_texts(docs: DataFrame, model: dict[str, np.ndarray] | None, text_col: str = "text", min_content: float = MIN_CONTENT) -> DataFrame:

@@ -1,7 +1,7 @@
 """Encode texts with a public tokenizer file, each distinct piece of text once.
 
 Byte-level and word-end BPE never merge across the gap before a word, so a text's
-ids are those of its pieces, cut before spaces.  A worker keeps the ids of pieces
+ids are those of its pieces, cut before spaces.  A task keeps the ids of pieces
 it has met; most pieces of a text are common words.
 """
 
@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-_KEPT = 900_000  # pieces a worker remembers before it starts anew
+_KEPT = 400_000  # pieces a task remembers before it starts anew, at most some 140 MB
 _BATCH_BYTES = 2 << 20
 _MARKS = frozenset(".,;:!?")
 _JOINED = 256  # words encoded in one call
@@ -46,16 +46,16 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.known, self.ids = Numbered(), np.zeros(0, np.uint32)
         self.begin = self.length = np.zeros(0, np.int64)  # where the ids of each known piece lie
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many each text has."""
         if len(self.known) > _KEPT:
-            self._forget()
+            self.forget()
         numbers: list[int] = []
         counts = []
         for text in texts:
@@ -134,14 +134,18 @@ def encode_rows(batches: Iterable[pa.RecordBatch], tokenizer_file: str, end_id:
 
     Null text counts as empty.
     """
-    for batch in batches:
-        size = np.cumsum(np.array([len(t or "") for t in batch["text"].to_pylist()], np.int64))
-        for cut in np.split(np.arange(len(size)), np.flatnonzero(np.diff(size // _BATCH_BYTES)) + 1):
-            if not len(cut):
-                continue
-            rows = batch.slice(cut[0], len(cut))
-            ids, counts = encoder(tokenizer_file).encode([t or "" for t in rows["text"].to_pylist()])
-            yield rows, np.insert(ids, np.cumsum(counts), end_id), counts + 1
+    own = encoder(tokenizer_file)
+    try:
+        for batch in batches:
+            size = np.cumsum(np.array([len(t or "") for t in batch["text"].to_pylist()], np.int64))
+            for cut in np.split(np.arange(len(size)), np.flatnonzero(np.diff(size // _BATCH_BYTES)) + 1):
+                if not len(cut):
+                    continue
+                rows = batch.slice(cut[0], len(cut))
+                ids, counts = own.encode([t or "" for t in rows["text"].to_pylist()])
+                yield rows, np.insert(ids, np.cumsum(counts), end_id), counts + 1
+    finally:
+        own.forget()  # the worker process goes on to other tasks
 
 
 def ids_column(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
