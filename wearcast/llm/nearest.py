@@ -111,21 +111,24 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, id_
                 who, what = highest(score, keep, _TIE * np.abs(score).max())
                 who, what = some[who], what + cell.start
                 found.append((who, what, (q[who] * x[what]).sum(axis=1)))
-        if not found:
-            return pa.table({"query_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64()), "ids": pa.array([], pa.list_(pa.int64()))})
-        who, what, score = (np.concatenate(c) for c in zip(*found, strict=True))
+        who, what, score = (np.concatenate(c) for c in zip((np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)), *found, strict=True))
         first = np.array([i[0] for i in rows["ids"].to_pylist()], np.int64)
         best = first_of_each(who, score, first[what], keep)
-        return pa.table({"query_id": queries["id"].take(pa.array(who[best])), "score": score[best], "ids": rows["ids"].take(pa.array(what[best]))})
+        begin = np.flatnonzero(np.diff(who[best], prepend=-1))
+        entries = pa.StructArray.from_arrays([pa.array(-score[best]), rows["ids"].combine_chunks().take(pa.array(what[best]))], ["lost", "ids"])
+        return pa.table({"query_id": queries["id"].take(pa.array(who[best][begin])),
+                         "best": pa.ListArray.from_arrays(pa.array(np.append(begin, len(best)), pa.int32()), entries)})
 
     placed = assigned.select("v", "ids", F.explode("own").alias("cell"))
     counts = {r.cell: r["count"] for r in placed.groupBy("cell").count().collect()}  # at most 2 * tables * axes for each length
     plan = plan_parts(counts)
     send_queries(asking, plan, wanted).write.parquet(f"{path}/sent")
-    pairs = compare_parts(in_parts(placed, plan), spark.read.parquet(f"{path}/sent"), compare, "query_id long, score double, ids array<long>")
-    # A vector found in several tables counts once; both steps use one shuffle by query.
-    once = pairs.repartition("query_id").select("query_id", "score", F.explode("ids").alias("vec_id")).where("vec_id <> query_id").groupBy(
-        "query_id", "vec_id").agg(F.max("score").alias("score"))
+    pairs = compare_parts(in_parts(placed, plan), spark.read.parquet(f"{path}/sent"), compare, "query_id long, best array<struct<lost: double, ids: array<long>>>")
+    # A part answers a query with one short list.  The lists are merged before they are taken apart; a vector found in several tables counts once.
+    merged = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("best")))), 1, keep)
+    found = pairs.groupBy("query_id").agg(merged.alias("best")).select("query_id", F.explode("best").alias("found"))
+    one = found.select("query_id", (-F.col("found.lost")).alias("score"), F.explode("found.ids").alias("vec_id"))
+    once = one.where("vec_id <> query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return once.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 
