@@ -59,6 +59,23 @@ def test_extra_trees_learns_and_is_deterministic(spark, planted):
     assert seen <= set(labels)
 
 
+def walk(tree, node=0):
+    """A tree as nested tuples, whatever its nodes' numbers."""
+    if tree["feature"][node] < 0:
+        return tuple(tree["value"][node])
+    return int(tree["feature"][node]), float(tree["cut"][node]), walk(tree, tree["left"][node]), walk(tree, tree["right"][node])
+
+
+def test_extra_trees_are_equal_wherever_nodes_are_grown(spark, planted):
+    train = S.with_weights(planted.filter("split = 'train'"), "label").withColumn("label_index", F.col("binary_label"))
+    found = []
+    for rows, parts in ((0, 2), (150, 5), (100_000, 1)):
+        est = ExtraTreesClassifier(FEATS, num_trees=3, max_depth=7, num_classes=2, local_rows=rows)
+        found.append([walk(t) for t in est.fit(train.repartition(parts)).trees])
+    assert found[0] == found[1] == found[2]
+    assert len({str(t) for t in found[0]}) == 3
+
+
 def test_two_stage_roundtrip_and_gate_off(spark, planted, tmp_path):
     gate = S.fit_gate(planted, FEATS, "decision_tree", {"max_depth": 5})
     ref = S.fit_refiner(planted, FEATS, "random_forest", {"num_trees": 10, "max_depth": 5})
