@@ -92,3 +92,45 @@ def test_complete_rows_by_config_equals_brute_force(spark):
                 want[(rate, win, series)] = (len(flags), n, max(offs))
     assert got == want
     assert any(v[1] > 0 for v in want.values())
+
+
+def test_features_in_blocks_equal_plain_windows(spark, monkeypatch):
+    """A series over three days and several blocks, with gaps, nulls and a constant channel."""
+    import random
+
+    from wearcast.config import FeatureSpec
+    from wearcast.operators import features as fops
+
+    rnd = random.Random(3)
+    rows = []  # made-up readings
+    for series, hours in (("a", 60), ("b", 1), ("c", 0.01)):
+        t = 0.0
+        while t < hours * 3600:
+            t += rnd.choice((20, 45, 90, 7000 if rnd.random() < 0.02 else 20))
+            values = [None if rnd.random() < 0.01 else rnd.random() for _ in range(3)]
+            rows.append((series, EPOCH + dt.timedelta(days=20000, seconds=t), *values, 5.0, rnd.choice((1, 13))))
+    df = spark.createDataFrame(rows, "series_id string, ts timestamp, acc_x double, acc_y double, temperature double, acc_z double, label int")
+    spec = FeatureSpec(rate="0.5Hz", window_minutes=15)
+    block = fops.lags_by_block
+    monkeypatch.setattr(fops, "lags_by_block", lambda *a: block(*a, block_rows=500))
+    got = fops.build_features(df, spec)
+    plain = fops.resample(df, spec.bucket_us, spec.channels).withColumnRenamed("bucket_start", "ts")
+    want = fops.lagged_features(minmax_scale(plain, spec.scaled), spec)
+    assert got.columns == want.columns
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert got.count() > 1000 and got.where("acc_z <> 0").count() == 0
+
+
+def test_class_distribution_and_positive_rows(spark, monkeypatch):
+    from wearcast.plans import features as plans
+
+    rows = [("s", i, 13 if i % 4 else i % 3 - 1) for i in range(40)]
+    table = spark.createDataFrame(rows, "series_id string, ts long, label int").selectExpr(
+        "series_id", "timestamp_seconds(ts) as ts", "label", "cast(label < 13 as int) as binary_label")
+    monkeypatch.setattr(plans, "features", lambda *a: table)
+    got = {r.label: (r.binary_label, r.n_rows, r.share, r.n_binary) for r in plans.class_distribution(spark, "").collect()}
+    assert got == {13: (0, 30, 0.75, 30), -1: (1, 4, 0.1, 10), 0: (1, 3, 0.075, 10), 1: (1, 3, 0.075, 10)}
+    positive = plans.positive_training_rows(spark, "").collect()
+    assert sorted(r.label for r in positive) == [-1] * 4 + [0] * 3 + [1] * 3
+    parts = [r.split for r in positive]
+    assert (parts.count("test"), parts.count("validation"), parts.count("train")) == (2, 2, 6)

@@ -104,3 +104,53 @@ def test_cohort_without_positive_rows_keeps_its_row(spark, planted):
 def test_gate_keeps_its_leaf_budget(planted):
     gate = S.fit_gate(planted, FEATS, "decision_tree", {"max_depth": 12, "max_leaf_nodes": 9})
     assert 2 <= gate.num_leaves <= 9
+
+
+SMALL = {"decision_tree": {"max_depth": 5}, "random_forest": {"num_trees": 5, "max_depth": 5}, "extra_trees": {"num_trees": 5, "max_depth": 6}}
+
+
+def test_split_comparison_keeps_its_laws(spark, planted):
+    feats = planted.drop("split")
+    got = {(r.split_kind, r.select_on): r for r in models.compare_splits(feats, params=SMALL).collect()}
+    assert sorted(got) == [("row", "test"), ("row", "validation"), ("series", "test"), ("series", "validation")]
+    for kind in ("row", "series"):
+        a, b = got[kind, "test"], got[kind, "validation"]
+        assert a.n_train + a.n_validation + a.n_test == feats.count()
+        assert (a.binary_mcc, a.binary_threshold) == (b.binary_mcc, b.binary_threshold) and a.binary_mcc > 0.5
+        assert a.multiclass_mcc >= b.multiclass_mcc and a.combined_f1 > 0
+    assert got["series", "test"].n_seen_series == 0 < got["row", "test"].n_seen_series
+
+
+def test_split_comparison_without_positive_rows(spark, planted):
+    quiet = planted.drop("split").where("binary_label = 0").limit(60)
+    rows = models.compare_splits(quiet, params=SMALL).collect()
+    assert len(rows) == 4 and all(r.multiclass_model == "" and r.binary_mcc is None and r.combined_mcc is None for r in rows)
+
+
+def test_stopped_sweep_goes_on_where_it_ended(spark, monkeypatch, tmp_path):
+    rng = np.random.default_rng(9)
+    rows = []  # made-up readings every two seconds: the last third of each series is near the event
+    for s in range(4):
+        for i in range(1500):
+            near = i > 1000
+            rows.append((f"s{s}", i * 2, *(rng.normal(size=3) + 4 * near).tolist(), 20.0, 1 + i % 2 if near else 13))
+    table = spark.createDataFrame(rows, "series_id string, ts long, acc_x double, acc_y double, acc_z double, temperature double, label int").withColumn(
+        "ts", F.timestamp_seconds("ts"))
+    monkeypatch.setattr(models.common, "labelled", lambda *a: table)
+    tuned = []
+
+    def tune(feats, trials):
+        tuned.append(len(feats.columns))
+        if len(tuned) == 2:
+            raise InterruptedError
+        return [(family, 0, params, 1.0) for family, params in SMALL.items()]
+
+    monkeypatch.setattr(models, "search_params", tune)
+    sweep = lambda: models.run_sweep(spark, "", str(tmp_path), rates=("0.5Hz",), windows=(15, 16), candidates=("random_forest",))
+    with pytest.raises(InterruptedError):
+        sweep()
+    got = sweep().orderBy("window_minutes", "scope").collect()
+    assert len(tuned) == 3  # the first configuration was not trained again
+    assert [(r.window_minutes, r.scope, r.binary_model) for r in got] == [(w, s, "DecisionTree") for w in (15, 16) for s in ("cohort", "pooled")]
+    assert all(r.binary_mcc > 0.5 and r.combined_mcc > 0.3 for r in got)
+    assert sweep().count() == 4 and len(tuned) == 3

@@ -2,10 +2,10 @@
 
 The order is resample, scale, lag, drop incomplete rows, all per series.
 Resampling is a grouped aggregate keyed by (series, bucket), which reduces
-map-side and spreads a long series over many tasks.  Scaling and lags are
-window functions partitioned by series over the resampled rows, whose count
-is bounded by the series' time span times the sample rate; both windows
-share one hash partitioning, so the feature table costs two shuffles.
+map-side and spreads a long series over many tasks.  The resampled rows are
+stored once.  Scaling ranges and row positions come from a small table with one
+row per series and day, and lags are taken in blocks of rows that also carry the
+last rows of the block before, so a series of any length is spread over tasks.
 """
 
 from __future__ import annotations
@@ -85,8 +85,44 @@ def add_lags(df: DataFrame, channels, offsets, layout: str, order: str, by: str
 
 def build_features(labelled: DataFrame, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
     """The model feature table of one sample rate and look-back window."""
-    rs = resample(labelled, spec.bucket_us, spec.channels).withColumnRenamed("bucket_start", "ts")
-    return lagged_features(minmax_scale(rs, spec.scaled), spec)
+    ensure_checkpoint_dir(labelled.sparkSession)
+    rs = resample(labelled, spec.bucket_us, spec.channels).withColumnRenamed("bucket_start", "ts").drop("n_readings").checkpoint()
+    offsets, layout = lag_offsets(spec.window_minutes, spec.hz, len(spec.channels))
+    lagged = lags_by_block(scale_and_number(rs, spec.scaled), spec.channels, offsets, layout)
+    return complete_rows(lagged, spec)
+
+
+def scale_and_number(rows: DataFrame, cols, by: str = SERIES, order: str = "ts") -> DataFrame:
+    """Columns scaled as in ``minmax_scale``, and each row's ``position`` in its series, from 0.
+
+    Works day by day.  What a day must know of the others is a row count and the
+    ranges of the columns.  ``rows`` is read twice and should be stored.
+    """
+    dated = rows.withColumn("day", F.floor(F.unix_micros(order) / 86_400_000_000))
+    days = dated.groupBy(by, "day").agg(
+        F.count(F.lit(1)).alias("n"), *[F.min(c).alias(f"lo_{c}") for c in cols], *[F.max(c).alias(f"hi_{c}") for c in cols])
+    series = Window.partitionBy(by)
+    earlier = series.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = days.select(by, "day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+                        *[f(F.col(f"{side}_{c}")).over(series).alias(f"{side}_{c}") for c in cols for side, f in (("lo", F.min), ("hi", F.max))])
+    place = F.row_number().over(Window.partitionBy(by, "day").orderBy(order)) - 1 + F.col("before")
+    joined = dated.join(known, [by, "day"]).withColumn("position", place)
+    return joined.withColumns({c: scaled(c, F.col(f"lo_{c}"), F.col(f"hi_{c}")) for c in cols}).select(*rows.columns, "position")
+
+
+def lags_by_block(rows: DataFrame, channels, offsets, layout: str, by: str = SERIES, block_rows: int | None = None) -> DataFrame:
+    """Row lags as in ``add_lags`` for rows numbered by ``position``, computed in blocks of bounded size.
+
+    The last rows of each block, as many as the largest offset, are copied into the next.
+    """
+    reach = max(offsets, default=0)
+    size = max(block_rows or 8 * reach, reach, 1)
+    own = F.floor(F.col("position") / size)
+    carried = F.col("position") % size >= size - reach
+    copied = rows.withColumn("block", F.explode(F.when(carried, F.array(own, own + 1)).otherwise(F.array(own))))
+    w = Window.partitionBy(by, "block").orderBy("position")
+    lagged = copied.select("*", *[F.lag(c, k).over(w).alias(name) for name, c, k in lag_columns(channels, offsets, layout)])
+    return lagged.where(F.col("block") == own).drop("block", "position")
 
 
 def max_lag(spec: FeatureSpec) -> int:
@@ -98,7 +134,12 @@ def max_lag(spec: FeatureSpec) -> int:
 def lagged_features(scaled_buckets: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Lags, complete rows and the binary label over scaled buckets keyed by (series, ts)."""
     offsets, layout = lag_offsets(spec.window_minutes, spec.hz, len(spec.channels))
-    lagged = add_lags(scaled_buckets, spec.channels, offsets, layout, "ts")
+    return complete_rows(add_lags(scaled_buckets, spec.channels, offsets, layout, "ts"), spec)
+
+
+def complete_rows(lagged: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Rows without a null, with the binary label, in the feature table's column order."""
+    offsets, layout = lag_offsets(spec.window_minutes, spec.hz, len(spec.channels))
     cols = [SERIES, "ts", *spec.channels, *[n for n, _, _ in lag_columns(spec.channels, offsets, layout)], "label"]
     return (
         lagged.select(*cols)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from wearcast.config import SWEEP_RATES, SWEEP_WINDOWS, FeatureSpec
 from wearcast.ml import stages as S
@@ -156,6 +157,72 @@ def train_two_stage(split: DataFrame, feats: list[str], gate_family: str = "deci
     return S.TwoStageModel(gate, best)
 
 
+SPLIT_COMPARISON = ("split_kind string, select_on string, n_train long, n_validation long, n_test long, n_seen_series long, multiclass_model string, "
+                    "binary_threshold double, binary_mcc double, multiclass_mcc double, combined_accuracy double, combined_f1 double, combined_mcc double")
+
+
+def compare_splits(feats_df: DataFrame, candidates=S.REFINER_FAMILIES, params: dict | None = None, seed: int = 42) -> DataFrame:
+    """Quality of the two-stage system by how rows are split and which part picks the second stage.
+
+    ``split_kind`` 'row' deals single rows to the parts, so a series' neighbouring rows may stand in several;
+    'series' deals whole series.  The best candidate is picked by its MCC on positive rows of the
+    ``select_on`` part.  Always four rows; a metric that cannot be had is null.
+    """
+    spark = feats_df.sparkSession
+    ensure_checkpoint_dir(spark)
+    feats_df = feats_df.checkpoint()
+    names, rows = feature_names(feats_df), []
+    for kind in ("row", "series"):
+        if kind == "row":
+            split = sampling.stratified_split(feats_df, seed).checkpoint()
+        else:
+            split = feats_df.join(sampling.series_split(feats_df, seed).select("series_id", "split"), "series_id").checkpoint()
+        rows += _compare_selection(split, names, kind, candidates, params or {})
+    return spark.createDataFrame(rows, SPLIT_COMPARISON)
+
+
+def _compare_selection(split: DataFrame, names: list[str], kind: str, candidates, params: dict) -> list[tuple]:
+    from wearcast.plans.scores import _cohort_results
+
+    spark = split.sparkSession
+    sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
+    known = [sizes.get(p, 0) for p in ("train", "validation", "test")]
+    in_part = [F.max(F.col("split") == p).alias(p) for p in ("train", "test")]
+    known.append(split.groupBy("series_id").agg(*in_part).where("train and test").count())
+    config = {"run_name": kind, "sample_rate": "", "window_minutes": 0, "cohort": 0}
+    try:
+        gate = S.fit_gate(split, names, "decision_tree", params.get("decision_tree"))
+    except S.EmptyTrainingData:
+        gate = None
+    found = []
+    for family in candidates:
+        try:
+            refiner = S.fit_refiner(split, names, family, params.get(family))
+        except S.EmptyTrainingData:
+            continue
+        scores = {}
+        for part in ("test", "validation"):
+            scored = S.multiclass_test_metrics(refiner.predict(split.where((F.col("split") == part) & (F.col("binary_label") == 1)))).collect()
+            scores[part] = scored[0]["multiclass_mcc"] if scored else None
+        found.append((family, refiner, scores))
+    out, results = [], {}
+    for part in ("test", "validation"):
+        family, refiner, scores = max(found, key=lambda f: -2.0 if f[2][part] is None else f[2][part], default=("", None, {}))
+        if gate and refiner and family not in results:
+            results[family] = _cohort_results(scored_rows(S.TwoStageModel(gate, refiner), split, config)).collect()
+        row = (results.get(family) or [None])[0]
+        binary = row or (S.binary_test_metrics(gate.score(split.where("split = 'test'")), gate.threshold).collect() or [None])[0] if gate else None
+        combined = [row[f"combined_{m}"] if row else None for m in ("accuracy", "f1", "mcc")]
+        out.append((kind, part, *known, MODEL_NAMES.get(family, ""), gate.threshold if gate else None, binary["binary_mcc"] if binary else None,
+                    scores.get("test"), *combined))
+    return out
+
+
+def compare_split_strategies(spark: SparkSession, root: str, spec: FeatureSpec = FeatureSpec()) -> DataFrame:
+    """How far quality falls on animals never seen in training, and whether picking models on test rows flatters it."""
+    return compare_splits(features(spark, root, spec))
+
+
 def scored_rows(model: S.TwoStageModel, split: DataFrame, config: dict) -> DataFrame:
     """Validation and test rows scored by both stages, as logged model scores."""
     rows = split.filter(F.col("split").isin("validation", "test"))
@@ -380,18 +447,24 @@ def run_sweep(spark: SparkSession, root: str, out: str | None = None, rates=SWEE
 
     Returns both results tables in one frame, in the results-log layout:
     one row per configuration and cohort (scope 'cohort') and one pooled row
-    per configuration (scope 'pooled').  Each configuration is tuned by ``trials`` draws
+    per configuration (scope 'pooled').  A sweep that was stopped goes on under the same ``out``: configurations
+    whose results are stored there are not trained again.  Each configuration is tuned by ``trials`` draws
     per model family, and its cohorts are trained with the best parameters.  Series are
     labelled once and resampled once per rate.  A cohort closes after ``limit_rows / Hz`` rows.
     """
     ensure_checkpoint_dir(spark)
     base = out or work_dir(spark, "sweep")
     labelled = common.labelled(spark, root).checkpoint()
+    done = finished_configurations(spark, f"{base}/results")
     for rate in rates:
+        if all((rate, w) in done for w in windows):
+            continue
         first = FeatureSpec(rate=rate)
         buckets = resample(labelled, first.bucket_us, first.channels).withColumnRenamed("bucket_start", "ts")
         buckets = minmax_scale(buckets, first.scaled).checkpoint()
         for window in windows:
+            if (rate, window) in done:
+                continue
             spec = FeatureSpec(rate=rate, window_minutes=window)
             part = _sweep_results(spark, lagged_features(buckets, spec), spec, run_name, int(limit_rows / spec.hz), candidates,
                                   f"{base}/models/rate={rate}/window={window}", trials)
@@ -399,6 +472,18 @@ def run_sweep(spark: SparkSession, root: str, out: str | None = None, rates=SWEE
     return spark.read.parquet(f"{base}/results").select(*SWEEP_COLUMNS)
 
 
+def finished_configurations(spark: SparkSession, path: str) -> set[tuple[str, int]]:
+    """Rate and window of each configuration whose results were written completely."""
+    try:
+        marks = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(path)
+    except AnalysisException:  # no sweep has begun there
+        return set()
+    # Spark moves files to their place only when all of a table's tasks have ended.
+    config = marks.where(~F.col("path").contains("/_temporary/")).select(
+        F.regexp_extract("path", "/rate=([^/]+)/", 1), F.regexp_extract("path", r"/window=(\d+)/", 1).cast("int")).distinct()
+    return {tuple(r) for r in config.collect()}
+
+
 def _sweep_results(spark: SparkSession, feats_df: DataFrame, spec: FeatureSpec, run_name: str, limit: int, candidates,
                    model_dir: str, trials: int) -> DataFrame:
     """The cohort rows and the pooled row of one configuration."""

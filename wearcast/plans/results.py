@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from wearcast.operators.metrics import rate_hz
 from wearcast.plans import common
 from wearcast.plans.scores import best_per_stage
+from wearcast.session import work_dir
 from wearcast.sources import sinks
+from wearcast.sources.raw_files import read_results_csv
 
 METRIC_COLUMNS = tuple(
     f"{s}_{m}" for s in ("binary",) for m in ("accuracy", "precision", "recall", "f1", "mcc", "threshold", "size_kb")
@@ -77,13 +79,16 @@ def best_model_per_config(spark: SparkSession, root: str) -> DataFrame:
 
 
 def result_surface(spark: SparkSession, root: str, rates=(0.5, 1.0, 2.0), windows=tuple(range(15, 181, 15))) -> DataFrame:
-    """Rate-by-window grid of pooled MCC values with each run's common range."""
+    """Rate-by-window grid of pooled MCC values with each run's common range.
+
+    Of a configuration's several rows, each column takes its greatest value.
+    """
     rows = _log(spark, root).filter(F.col("scope") == "pooled").withColumn("hz", rate_hz())
     rows = rows.filter(F.col("hz").isin(list(rates)) & F.col("window_minutes").isin(list(windows)))
     grid = rows.groupBy("run_name", "hz", "window_minutes").agg(
-        F.first("binary_mcc", ignorenulls=True).alias("binary_mcc"),
-        F.first("multiclass_mcc", ignorenulls=True).alias("multiclass_mcc"),
-        F.first("combined_mcc", ignorenulls=True).alias("combined_mcc"))
+        F.max("binary_mcc").alias("binary_mcc"),
+        F.max("multiclass_mcc").alias("multiclass_mcc"),
+        F.max("combined_mcc").alias("combined_mcc"))
     w = Window.partitionBy("run_name")
     lo = F.least("binary_mcc", "multiclass_mcc", "combined_mcc")
     hi = F.greatest("binary_mcc", "multiclass_mcc", "combined_mcc")
@@ -111,6 +116,13 @@ def export_results_csv(spark: SparkSession, root: str, out: str | None = None) -
     return df
 
 
+def reload_results(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Export the results table as CSV and read it back with its types."""
+    path = path or f"{work_dir(spark, 'results')}/results.csv"
+    export_results_csv(spark, root, path)
+    return read_results_csv(spark, path)
+
+
 def compare_runs(spark: SparkSession, root: str) -> DataFrame:
     """Runs ranked by pooled combined MCC per rate and window.
 
@@ -181,9 +193,9 @@ RESULT_SURFACE_SQL = f"""
 WITH {_DEDUPED},
 g AS (
   SELECT run_name, CAST(replace(sample_rate, 'Hz', '') AS DOUBLE) AS hz, window_minutes,
-    first(binary_mcc) FILTER (WHERE binary_mcc IS NOT NULL) AS binary_mcc,
-    first(multiclass_mcc) FILTER (WHERE multiclass_mcc IS NOT NULL) AS multiclass_mcc,
-    first(combined_mcc) FILTER (WHERE combined_mcc IS NOT NULL) AS combined_mcc
+    max(binary_mcc) AS binary_mcc,
+    max(multiclass_mcc) AS multiclass_mcc,
+    max(combined_mcc) AS combined_mcc
   FROM d WHERE scope = 'pooled'
     AND CAST(replace(sample_rate, 'Hz', '') AS DOUBLE) IN (0.5, 1, 2)
     AND window_minutes IN (15, 30, 45, 60, 75, 90, 105, 120, 135, 150, 165, 180)

@@ -122,7 +122,8 @@ def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 RESULTS_SCHEMA = T.StructType(
-    [T.StructField("sample_rate", T.StringType()), T.StructField("window_minutes", T.IntegerType()),
+    [T.StructField("run_name", T.StringType()), T.StructField("scope", T.StringType()), T.StructField("cohort", T.IntegerType()),
+     T.StructField("sample_rate", T.StringType()), T.StructField("window_minutes", T.IntegerType()),
      T.StructField("binary_model", T.StringType())]
     + [T.StructField(f"binary_{m}", T.DoubleType()) for m in ("accuracy", "precision", "recall", "f1", "mcc",
                                                                "threshold", "size_kb")]
@@ -133,5 +134,19 @@ RESULTS_SCHEMA = T.StructType(
 
 
 def read_results_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A 21-column results table written as CSV (empty fields are nulls)."""
-    return spark.read.option("header", True).schema(RESULTS_SCHEMA).csv(path)
+    """A results table from CSV, its columns found by the header's names.
+
+    Empty fields are null in number columns and empty text in others; columns that the
+    file lacks are null, and columns that the results table does not have are left out.
+    """
+    text = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"', ignoreLeadingWhiteSpace=False,
+                              ignoreTrailingWhiteSpace=False).csv(path)
+
+    def column(f: T.StructField) -> F.Column:
+        if f.name not in text.columns:
+            return F.lit(None).cast(f.dataType)
+        if isinstance(f.dataType, T.StringType):
+            return F.coalesce(F.col(f.name), F.lit(""))
+        return F.nullif(F.trim(F.col(f.name)), F.lit("")).cast(f.dataType)
+
+    return text.select(*[column(f).alias(f.name) for f in RESULTS_SCHEMA.fields])

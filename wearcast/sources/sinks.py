@@ -36,9 +36,13 @@ def write_json_lines(df: DataFrame, path: str) -> None:
 
 def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
     """One CSV file with a header line; the result table is small by design
-    (one row per configuration), so it is written by a single task."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", sep) \
-        .option("nullValue", "").option("emptyValue", "").csv(path)
+    (one row per configuration), so it is written by a single task.
+
+    All fields are quoted and quotes doubled, so any text can be read back unchanged.
+    """
+    df.coalesce(1).write.mode("overwrite").options(
+        header=True, sep=sep, quoteAll=True, escape='"', nullValue="", emptyValue="",
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
 
 
 def write_text_documents(df: DataFrame, path: str, name_col: str, body_col: str) -> None:
