@@ -15,14 +15,15 @@ import json
 import math
 import os
 import zlib
+from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import TaskContext
@@ -144,14 +145,17 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
         """Blocks of texts as numbers of their distinct words, and those words dealt into ranges."""
         find, made = regex.compile(pattern).findall, 0
         for batch in batches:
-            size = np.cumsum([len(t or "") for t in batch["text"].to_pylist()])
+            size = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64))
             for cut in np.split(np.arange(len(size)), np.flatnonzero(np.diff(size // _BLOCK_BYTES)) + 1):
                 if not len(cut):
                     continue
                 pieces, words = Numbered(), Numbered()
                 in_texts = [np.fromiter(map(pieces.__getitem__, _pieces(t)), np.int64) for t in [t or "" for t in batch["text"].slice(cut[0], len(cut)).to_pylist()]]
-                in_pieces = [[words[w] for w in find(p)] for p in pieces]
-                flat, ends = np.fromiter(chain.from_iterable(in_pieces), np.uint32), _ends([len(p) for p in in_pieces])
+                flat, ends = array("I"), array("q", [0])
+                for piece in pieces:
+                    flat.extend([words[w] for w in find(piece)])
+                    ends.append(len(flat))
+                flat, ends = np.array(flat, np.uint32), np.array(ends, np.int64)
                 numbers = [_ragged(flat, ends, t) for t in in_texts]
                 coded = [w.encode() for w in words]
                 ranges = np.fromiter((zlib.crc32(w) % ranges_wanted for w in coded), np.uint32, len(coded))
@@ -160,8 +164,10 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
                        "n_words": [len(t) for t in numbers], "numbers": pack(np.concatenate(numbers)), "ranges": pack(ranges),
                        "lengths": [pack(np.array([len(w) for w in own], np.uint32)) for _, own in sent],
                        "words": [zstandard.compress(b"".join(own), 3) for _, own in sent]}
+                pieces = words = in_texts = coded = None
                 yield pa.RecordBatch.from_pylist([row], schema=_BLOCK)
                 made += 1
+        pa.default_memory_pool().release_unused()  # the worker process goes on to other tasks
 
     def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -176,14 +182,19 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
         body, ends = zstandard.decompress(row["words"]), np.cumsum(unpack(row["lengths"], np.uint32)).tolist()
         return [body[a:b] for a, b in zip([0, *ends], ends)]
 
+    def all_words(table: pa.Table) -> list[bytes]:
+        return sorted({w for i in range(table.num_rows) for w in read(table.slice(i, 1).to_pylist()[0])})
+
     def distinct(table: pa.Table) -> pa.Table:
-        found = list({w for i in range(table.num_rows) for w in read(table.slice(i, 1).to_pylist()[0])})
+        found = all_words(table)
         long = [merge_word(w, read_ranks(rank_file)) if len(w) > _FOLDED else None for w in found]
-        return pa.table({"range": pa.array([table["range"][0].as_py()] * len(found), pa.int64()), "word": pa.array(found, pa.binary()),
+        return pa.table({"range": pa.array([table["range"][0].as_py()] * len(found), pa.int64()), "place": np.arange(len(found)), "word": pa.array(found, pa.binary()),
                          "long": pa.array(long, pa.list_(pa.int32()))})
 
     def answer(sent: pa.Table, encoded: pa.Table) -> pa.Table:
-        number = {w: i for i, w in enumerate(encoded["word"].to_pylist())}
+        # The ids come back by place among the range's words in order, without the words.
+        number = {w: i for i, w in enumerate(all_words(sent))}
+        encoded = encoded.sort_by("place")
         ids = encoded["ids"].combine_chunks() if encoded.num_rows else pa.array([], pa.list_(pa.int32()))
         ends, flat = _ends(ids.value_lengths().to_numpy()), ids.flatten().to_numpy()
         rows = []
@@ -217,8 +228,8 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
                                      "lengths array<binary>, words array<binary>").repartition("block")
     sent = blocks.mapInArrow(words, "range long, block long, lengths binary, words binary")
     rank = rank_of(docs.sparkSession, read_ranks(rank_file))
-    encoded = sent.groupBy("range").applyInArrow(distinct, "range long, word binary, long array<int>").select(
-        "range", "word", F.when(F.col("long").isNotNull(), F.col("long")).otherwise(encode_word(F.col("word"), rank)).alias("ids"))
+    encoded = sent.groupBy("range").applyInArrow(distinct, "range long, place long, word binary, long array<int>").select(
+        "range", F.col("place").cast("int").alias("place"), F.when(F.col("long").isNotNull(), F.col("long")).otherwise(encode_word(F.col("word"), rank)).alias("ids"))
     answers = sent.groupBy("range").cogroup(encoded.groupBy("range")).applyInArrow(answer, "range long, block long, lengths binary, ids binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, "doc_id long, n_tokens long, ids binary")
 

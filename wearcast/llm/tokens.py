@@ -146,6 +146,7 @@ def encode_rows(batches: Iterable[pa.RecordBatch], tokenizer_file: str, end_id:
                 yield rows, np.insert(ids, np.cumsum(counts), end_id), counts + 1
     finally:
         own.forget()  # the worker process goes on to other tasks
+        pa.default_memory_pool().release_unused()
 
 
 def ids_column(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
