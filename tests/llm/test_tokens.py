@@ -51,6 +51,9 @@ def test_files_give_back_every_document_in_order(spark, tmp_path):
         assert (row.doc_id, row.start, row.n_tokens) == (doc_id, start, len(ids))
         assert np.frombuffer(row.ids, "<u4").tolist() == ids
         start += len(ids)
+    # The same blocks in other files and in another order.
+    spark.read.parquet(str(tmp_path / "ids")).repartition(7, "block").write.parquet(str(tmp_path / "dealt"))
+    assert sorted(token_files.read_token_files(spark, str(tmp_path / "dealt")).collect()) == got
 
 
 def test_pieces_fill_sequences_and_join_to_documents(spark):

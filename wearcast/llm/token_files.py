@@ -4,7 +4,7 @@ Each Parquet file holds one stretch of the corpus's id stream in blocks of equal
 length.  A block's ids are transposed into four byte planes, each compressed with
 zstandard: the high planes of small ids shrink to almost nothing.  The columns
 beside the planes are the chunk index: which documents start in a block, and where.
-A file has a single row group, so Spark reads it whole and in order.
+Blocks are numbered, so they can be read back from any splits of the files.
 """
 
 from __future__ import annotations
@@ -54,7 +54,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     own = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     own.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(
         encode, "file int, block int, n_ids int, planes array<binary>, doc_ids array<long>, doc_starts array<int>").write.option(
-        "parquet.block.size", 1 << 30).option("compression", "none").parquet(path)
+        "compression", "none").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -97,7 +97,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = stored.groupBy("file").agg(F.sum("n_ids").alias("n")).select(
         "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("file_start"))
-    docs = stored.mapInArrow(decode, "file int, doc_id long, before long, n_tokens long, ids binary")
+    # Spark may read a large file in several splits; this brings its compressed blocks together in order.
+    ordered = stored.repartition("file").sortWithinPartitions("file", "block")
+    docs = ordered.mapInArrow(decode, "file int, doc_id long, before long, n_tokens long, ids binary")
     # One short row for each file, so it fits beside any task.
     return docs.join(F.broadcast(files), "file").select("doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens", "ids")
 
