@@ -55,27 +55,30 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def rank_of(spark: SparkSession, ranks: dict[bytes, int]):
-    """A function from a string column (one character a byte) to its rank, ``_NEVER`` if it is no token.
-
-    The ranks are one literal: small maps in an array, addressed by checksum, because
+def rank_table(ranks: dict[bytes, int]) -> Column:
+    """The ranks as one literal: small maps in an array, addressed by checksum, because
     Spark looks through a map entry by entry.
     """
     buckets: list[dict[str, int]] = [{} for _ in range(_BUCKETS)]
     for token, rank in ranks.items():
         text = token.decode("latin-1")
         buckets[zlib.crc32(text.encode()) % _BUCKETS][text] = rank
-    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
+    return F.from_json(F.lit(json.dumps(buckets)), "array<map<string,int>>")
+
+
+def rank_in(table: Column) -> Callable[[Column], Column]:
+    """A function from a string column (one character a byte) to its rank in ``table``, ``_NEVER`` if it is no token."""
+    return lambda text: _bound(text, lambda t: F.coalesce(
+        F.try_element_at(F.get(table, (F.crc32(t.cast("binary")) % _BUCKETS).cast("int")), t), F.lit(_NEVER)))
 
-    def rank(text: Column) -> Column:
-        return _bound(text, lambda t: F.coalesce(
-            F.try_element_at(F.get(table, (F.crc32(t.cast("binary")) % _BUCKETS).cast("int")), t), F.lit(_NEVER)))
 
-    return rank
+def encode_word(word: Column, table: Column) -> Column:
+    """The ids of a word given as bytes: repeatedly join the first pair of lowest rank in ``table``."""
+    # Bound once, as every further mention of the table would put a copy of it into the plan and each task.
+    return _bound(table, lambda known: _fold_word(word, rank_in(known)))
 
 
-def encode_word(word: Column, rank) -> Column:
-    """The ids of a word given as bytes: repeatedly join the first pair of lowest rank."""
+def _fold_word(word: Column, rank: Callable[[Column], Column]) -> Column:
     def begin(parts: Column) -> Column:
         following = F.slice(parts, 2, F.size(parts))
         ranks = F.zip_with(parts, following, lambda a, b: F.when(b.isNull(), _NEVER).otherwise(rank(F.concat(a, b))))
@@ -227,9 +230,9 @@ def encode_texts(docs: DataFrame, rank_file: str, pattern: str = PATTERN, id_col
     blocks = own.mapInArrow(bundle, "block long, doc_ids array<long>, n_words array<long>, numbers binary, ranges binary, "
                                      "lengths array<binary>, words array<binary>").repartition("block")
     sent = blocks.mapInArrow(words, "range long, block long, lengths binary, words binary")
-    rank = rank_of(docs.sparkSession, read_ranks(rank_file))
+    table = rank_table(read_ranks(rank_file))
     encoded = sent.groupBy("range").applyInArrow(distinct, "range long, place long, word binary, long array<int>").select(
-        "range", F.col("place").cast("int").alias("place"), F.when(F.col("long").isNotNull(), F.col("long")).otherwise(encode_word(F.col("word"), rank)).alias("ids"))
+        "range", F.col("place").cast("int").alias("place"), F.when(F.col("long").isNotNull(), F.col("long")).otherwise(encode_word(F.col("word"), table)).alias("ids"))
     answers = sent.groupBy("range").cogroup(encoded.groupBy("range")).applyInArrow(answer, "range long, block long, lengths binary, ids binary")
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(assemble, "doc_id long, n_tokens long, ids binary")
 
