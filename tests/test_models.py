@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from wearcast.config import FeatureSpec
 from wearcast.ml import stages as S
 from wearcast.ml.extra_trees import ExtraTreesClassifier
+from wearcast.ml.importance import dealt_anew, stage_importance
 from wearcast.operators import sampling
 from wearcast.plans import models
 
@@ -154,3 +155,45 @@ def test_stopped_sweep_goes_on_where_it_ended(spark, monkeypatch, tmp_path):
     assert [(r.window_minutes, r.scope, r.binary_model) for r in got] == [(w, s, "DecisionTree") for w in (15, 16) for s in ("cohort", "pooled")]
     assert all(r.binary_mcc > 0.5 and r.combined_mcc > 0.3 for r in got)
     assert sweep().count() == 4 and len(tuned) == 3
+
+
+def test_values_are_dealt_out_once_each(spark, planted):
+    rows = planted.where("split = 'test'").select("series_id", "ts", *FEATS[:2])
+    dealt = dealt_anew(rows, FEATS[:2], group_rows=60)
+    found = {k: dealt.where(F.col("dealt") == k).orderBy("series_id", "ts").toPandas() for k in ("", "f0", "f1")}
+    assert dealt.count() == 3 * rows.count()
+    for name, other in (("f0", "f1"), ("f1", "f0")):
+        assert (found[name][other] == found[""][other]).all()
+        assert (found[name][name] != found[""][name]).mean() > 0.95
+        assert sorted(found[name][name]) == sorted(found[""][name])
+    again = dealt_anew(rows.repartition(7), FEATS[:2], group_rows=60)
+    assert again.exceptAll(dealt).count() == 0
+
+
+def test_importance_finds_the_features_that_tell_classes_apart(spark, planted):
+    table = planted.withColumn("still", F.lit(1.0))
+    rows = stage_importance(table, [*FEATS, "still"], SMALL).collect()
+    got = {(r.stage, r.feature): r for r in rows}
+    assert len(rows) == 14
+    for stage in ("binary", "multiclass"):
+        own = [r for r in rows if r.stage == stage]
+        assert sorted(r.rank for r in own) == list(range(1, 8)) and len({r.mcc for r in own}) == 1
+        assert got[stage, "still"].importance == 0
+        assert next(r.feature for r in own if r.rank == 1) in ("f0", "f1")
+    assert got["multiclass", "f1"].rank == 1
+    quiet = stage_importance(table.where("binary_label = 0"), FEATS, SMALL).collect()
+    assert len(quiet) == 12 and all(r.mcc is None and r.rank is None for r in quiet)
+
+
+def test_series_are_scored_with_the_best_saved_model(spark, planted, monkeypatch, tmp_path):
+    feats = planted.drop("split")
+    monkeypatch.setattr(models, "features", lambda *a: feats)
+    monkeypatch.setattr(S, "DEFAULT_PARAMS", {k: {**S.DEFAULT_PARAMS[k], **p} for k, p in SMALL.items()})
+    out = str(tmp_path / "fitted")
+    results = models.fit_two_stage(spark, "", out, limit=feats.count() // 2, candidates=("random_forest",)).collect()
+    assert len(results) > 1
+    best = max(results, key=lambda r: r.combined_mcc)
+    assert models.best_saved_model(spark, out) == f"{out}/models/cohort={best.cohort}"
+    scored = models.score_series(spark, "", out)
+    assert scored.count() == feats.count() and scored.where("not gate_fires and prediction <> 13").count() == 0
+    assert models.score_series(spark, "", out).exceptAll(scored).count() == 0

@@ -189,10 +189,20 @@ def all_subjects(clean: DataFrame, from_docs: DataFrame) -> DataFrame:
     return sheets.unionByName(docs)
 
 
+def series_key() -> Column:
+    """A series is named by its subject and device."""
+    return F.concat_ws("_", "subject_id", F.upper("device_id")).alias("series_id")
+
+
+def series_flags(subjects: DataFrame) -> DataFrame:
+    """What the registry notes about the animal of each series."""
+    return subjects.filter(F.col("device_id") != "").select(series_key(), "event_kind", "assistance", "problems")
+
+
 def resolve_deployments(subjects: DataFrame, trim: Trim = DEFAULT_TRIM) -> DataFrame:
     """The labelling table: window, first and last event, series key."""
     return subjects.filter(F.col("device_id") != "").select(
-        F.concat_ws("_", "subject_id", F.upper("device_id")).alias("series_id"),
+        series_key(),
         "subject_id",
         "device_id",
         (F.col("start_ts") + F.make_interval(secs=F.lit(trim.label_head_s))).alias("window_start"),

@@ -14,6 +14,7 @@ from pyspark.errors import AnalysisException
 
 from wearcast.config import SWEEP_RATES, SWEEP_WINDOWS, FeatureSpec
 from wearcast.ml import stages as S
+from wearcast.ml.importance import stage_importance
 from wearcast.operators import metrics as M
 from wearcast.operators import sampling
 from wearcast.operators.features import feature_names, lagged_features, minmax_scale, resample
@@ -223,6 +224,12 @@ def compare_split_strategies(spark: SparkSession, root: str, spec: FeatureSpec =
     return compare_splits(features(spark, root, spec))
 
 
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How far each stage's test MCC falls once one feature's values are dealt out at random, for every feature."""
+    split = split_features(spark, root)
+    return stage_importance(split, feature_names(split))
+
+
 def scored_rows(model: S.TwoStageModel, split: DataFrame, config: dict) -> DataFrame:
     """Validation and test rows scored by both stages, as logged model scores."""
     rows = split.filter(F.col("split").isin("validation", "test"))
@@ -293,24 +300,33 @@ def fit_two_stage(spark: SparkSession, root: str, out: str | None = None, limit:
     return df
 
 
-def score_series(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
-    """Score every feature row with a saved two-stage model.
+def best_saved_model(spark: SparkSession, fitted: str) -> str | None:
+    """Where ``fit_two_stage`` saved the cohort model of best combined MCC under ``fitted``; None if no cohort could be trained."""
+    trained = spark.read.parquet(f"{fitted}/results").where("binary_model <> ''")
+    best = trained.orderBy(F.desc_nulls_last("combined_mcc"), "cohort").first()
+    return f"{fitted}/models/cohort={best['cohort']}" if best else None
+
 
-    Without ``model_path`` a model is first trained on the feature table's
-    split (gate tree, forest refiner) and saved; scoring always goes through
-    the reloaded model.  If the training rows lack one of the two classes, every row
-    counts as background with gate score 0.
+def as_background(feats_df: DataFrame) -> DataFrame:
+    """Scores of rows for which no model could be trained: the gate never fires."""
+    return feats_df.select("series_id", "ts", F.lit(0.0).alias("gate_score"), F.lit(False).alias("gate_fires"),
+                           F.lit(M.BACKGROUND).cast("int").alias("prediction"))
+
+
+def score_series(spark: SparkSession, root: str, fitted: str | None = None) -> DataFrame:
+    """Score every feature row with the best model that ``fit_two_stage`` saved under ``fitted``.
+
+    Without ``fitted`` the models are first trained on the same tables and saved.  If no
+    cohort could be trained, every row counts as background with gate score 0.
     """
     feats_df = features(spark, root)
-    if model_path is None:
-        split = split_features(spark, root)
-        model = train_two_stage(split, feature_names(split), candidates=("random_forest",))
-        if model is None:
-            return feats_df.select("series_id", "ts", F.lit(0.0).alias("gate_score"), F.lit(False).alias("gate_fires"),
-                                   F.lit(M.BACKGROUND).cast("int").alias("prediction"))
-        model_path = work_dir(spark, "two-stage-model")
-        model.save(spark, model_path)
-    model = S.TwoStageModel.load(spark, model_path)
+    if fitted is None:
+        fitted = work_dir(spark, "two-stage")
+        fit_two_stage(spark, root, fitted)
+    path = best_saved_model(spark, fitted)
+    if path is None:
+        return as_background(feats_df)
+    model = S.TwoStageModel.load(spark, path)
     return model.transform(feats_df).select("series_id", "ts", "gate_score", "gate_fires", "prediction")
 
 
