@@ -197,3 +197,10 @@ def test_series_are_scored_with_the_best_saved_model(spark, planted, monkeypatch
     scored = models.score_series(spark, "", out)
     assert scored.count() == feats.count() and scored.where("not gate_fires and prediction <> 13").count() == 0
     assert models.score_series(spark, "", out).exceptAll(scored).count() == 0
+    sizes = {(r.cohort, r.stage): r for r in models.model_footprint(spark, "", out).collect()}
+    assert sizes.keys() == {(r.cohort, stage) for r in results for stage in ("gate", "refiner")}
+    for r in results:
+        gate, refiner = sizes[r.cohort, "gate"], sizes[r.cohort, "refiner"]
+        assert (gate.family, gate.mcc, refiner.family, refiner.mcc) == ("decision_tree", r.binary_mcc, "random_forest", r.multiclass_mcc)
+        saved = S.TwoStageModel.load(spark, f"{out}/models/cohort={r.cohort}")
+        assert (gate.n_nodes, refiner.n_nodes) == (saved.gate.num_nodes, saved.refiner.num_nodes) and min(gate.size_kb, refiner.size_kb) > 0

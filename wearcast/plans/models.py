@@ -330,11 +330,15 @@ def score_series(spark: SparkSession, root: str, fitted: str | None = None) -> D
     return model.transform(feats_df).select("series_id", "ts", "gate_score", "gate_fires", "prediction")
 
 
-def model_footprint(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stored size and node count of each saved stage, beside its test MCC."""
-    base = out or work_dir(spark, "footprint")
-    res = fit_two_stage(spark, root, base)
-    models_dir = f"{base}/models"
+def model_footprint(spark: SparkSession, root: str, fitted: str | None = None) -> DataFrame:
+    """Stored size and node count of each stage that ``fit_two_stage`` saved under ``fitted``, beside its test MCC.
+
+    Without ``fitted`` the models are first trained and saved.
+    """
+    if fitted is None:
+        fitted = work_dir(spark, "footprint")
+        fit_two_stage(spark, root, fitted)
+    res, models_dir = spark.read.parquet(f"{fitted}/results"), f"{fitted}/models"
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(models_dir) \
         .select("path", "length")
     sized = files.select(
