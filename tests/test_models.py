@@ -204,3 +204,10 @@ def test_series_are_scored_with_the_best_saved_model(spark, planted, monkeypatch
         assert (gate.family, gate.mcc, refiner.family, refiner.mcc) == ("decision_tree", r.binary_mcc, "random_forest", r.multiclass_mcc)
         saved = S.TwoStageModel.load(spark, f"{out}/models/cohort={r.cohort}")
         assert (gate.n_nodes, refiner.n_nodes) == (saved.gate.num_nodes, saved.refiner.num_nodes) and min(gate.size_kb, refiner.size_kb) > 0
+
+
+def test_footprint_without_a_trained_cohort(spark, planted, monkeypatch, tmp_path):
+    monkeypatch.setattr(models, "features", lambda *a: planted.drop("split").where("binary_label = 0"))
+    out = str(tmp_path / "fitted")
+    assert models.fit_two_stage(spark, "", out).where("binary_model = ''").count() == 1
+    assert models.model_footprint(spark, "", out).count() == 0

@@ -339,8 +339,9 @@ def model_footprint(spark: SparkSession, root: str, fitted: str | None = None) -
         fitted = work_dir(spark, "footprint")
         fit_two_stage(spark, root, fitted)
     res, models_dir = spark.read.parquet(f"{fitted}/results"), f"{fitted}/models"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(models_dir) \
-        .select("path", "length")
+    # The folder of models is missing if no cohort could be trained, so files are listed from the one above.
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(fitted) \
+        .where(F.col("path").contains("/models/cohort=")).select("path", "length")
     sized = files.select(
         F.regexp_extract("path", r"cohort=(\d+)", 1).cast("int").alias("cohort"),
         F.regexp_extract("path", r"cohort=\d+/([a-z]+)/", 1).alias("stage_dir"), "length")
