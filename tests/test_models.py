@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from wearcast.config import FeatureSpec
 from wearcast.ml import stages as S
+from wearcast.ml import extra_trees
 from wearcast.ml.extra_trees import ExtraTreesClassifier
 from wearcast.ml.importance import dealt_anew, stage_importance
 from wearcast.operators import sampling
@@ -77,6 +78,21 @@ def test_extra_trees_are_equal_wherever_nodes_are_grown(spark, planted):
     assert len({str(t) for t in found[0]}) == 3
 
 
+def test_extra_trees_stay_in_a_table_and_score_in_parts(spark, planted, monkeypatch, tmp_path):
+    train = planted.filter("split = 'train'").withColumn("label_index", F.col("binary_label"))
+    model = ExtraTreesClassifier(FEATS, weight_col=None, num_trees=5, num_classes=2).fit(train)
+    assert model.nodes.count() == 5
+    test = planted.filter("split = 'test'")
+    whole = {r.ts: r.prediction_index for r in model.transform(test).collect()}
+    monkeypatch.setattr(extra_trees, "ROWS_A_BLOCK", 70)
+    monkeypatch.setattr(extra_trees, "NODES_A_GROUP", 50)
+    model.save(spark, str(tmp_path / "trees"))
+    again = extra_trees.ExtraTreesModel.load(spark, str(tmp_path / "trees"))
+    assert {r.ts: r.prediction_index for r in again.transform(test).collect()} == whole and len(whole) == test.count()
+    x = np.array([[r[f] for f in FEATS] for r in test.orderBy("ts").collect()])
+    assert np.argmax(model.predict_proba(x), axis=1).tolist() == [whole[t] for t in sorted(whole)]
+
+
 def test_two_stage_roundtrip_and_gate_off(spark, planted, tmp_path):
     gate = S.fit_gate(planted, FEATS, "decision_tree", {"max_depth": 5})
     ref = S.fit_refiner(planted, FEATS, "random_forest", {"num_trees": 10, "max_depth": 5})
