@@ -8,6 +8,7 @@ from wearcast.config import FeatureSpec
 from wearcast.ml import stages as S
 from wearcast.ml import extra_trees
 from wearcast.ml.extra_trees import ExtraTreesClassifier
+from wearcast.ml.forest import RandomForest
 from wearcast.ml.importance import dealt_anew, stage_importance
 from wearcast.operators import sampling
 from wearcast.plans import models
@@ -93,6 +94,20 @@ def test_extra_trees_stay_in_a_table_and_score_in_parts(spark, planted, monkeypa
     assert np.argmax(model.predict_proba(x), axis=1).tolist() == [whole[t] for t in sorted(whole)]
 
 
+def test_forest_is_grown_whole_in_tasks_and_deterministic(spark, planted):
+    """A forest may grow deeper than 30 levels, and its trees do not depend on partitions."""
+    params = {"num_trees": 4, "max_depth": 60}
+    one, two = (S.fit_gate(rows, FEATS, "random_forest", params) for rows in (planted, planted.repartition(5)))
+    assert one.model.nodes.count() == 4 and [walk(t) for t in one.model.trees] == [walk(t) for t in two.model.trees]
+    assert S.binary_test_metrics(one.score(planted.filter("split = 'test'")), one.threshold).first()["binary_mcc"] > 0.6
+    steps = spark.createDataFrame([(float(i), i, int(i % 2 == 0), 1.0) for i in range(60)], "x double, n int, y int, weight double")
+    model = RandomForest(["x"], "y", 2, num_trees=1, max_depth=60).fit(steps)
+    tree = model.trees[0]
+    kept = np.flatnonzero(np.random.default_rng([42, 0]).poisson(1.0, 60))
+    got = {r["n"]: r["p"] for r in model.transform(steps, "p").collect()}
+    assert all(got[i] == int(i % 2 == 0) for i in kept) and tree["feature"].max() == 0
+
+
 def test_two_stage_roundtrip_and_gate_off(spark, planted, tmp_path):
     gate = S.fit_gate(planted, FEATS, "decision_tree", {"max_depth": 5})
     ref = S.fit_refiner(planted, FEATS, "random_forest", {"num_trees": 10, "max_depth": 5})
