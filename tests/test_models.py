@@ -108,6 +108,13 @@ def test_forest_is_grown_whole_in_tasks_and_deterministic(spark, planted):
     assert all(got[i] == int(i % 2 == 0) for i in kept) and tree["feature"].max() == 0
 
 
+def test_second_stage_forest_grows_in_tasks(spark, planted):
+    one, two = (S.fit_refiner(rows, FEATS, "random_forest", {"num_trees": 6}) for rows in (planted, planted.repartition(5)))
+    assert one.model.nodes.count() == 6 and one.num_nodes == two.num_nodes
+    test = planted.filter("split = 'test' and binary_label = 1")
+    assert S.multiclass_test_metrics(one.predict(test)).first() == S.multiclass_test_metrics(two.predict(test)).first()
+
+
 def test_two_stage_roundtrip_and_gate_off(spark, planted, tmp_path):
     gate = S.fit_gate(planted, FEATS, "decision_tree", {"max_depth": 5})
     ref = S.fit_refiner(planted, FEATS, "random_forest", {"num_trees": 10, "max_depth": 5})
