@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ def upsert_device_series(spark: SparkSession, root: str, store: str | None = Non
         name = day.isoformat()
         if name in done:
             continue
-        merge_readings_batch(spark, store, raw.filter(F.to_date("received_at") == F.lit(day)))
+        # A plain range lets the scan skip the files' parts of other days.
+        start, end = F.lit(day).cast("timestamp"), F.lit(day + dt.timedelta(days=1)).cast("timestamp")
+        merge_readings_batch(spark, store, raw.filter((F.col("received_at") >= start) & (F.col("received_at") < end)))
         mark_progress(spark, store, name)
     return spark.read.parquet(store).select("device_id", "ts", "acc_x", "acc_y", "acc_z", "temperature", "received_at")
