@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from wearcast.operators.features import lag_offsets, minmax_scale, resample
+from wearcast.operators.features import bucket_values, lag_offsets, minmax_scale, resample
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -134,3 +136,19 @@ def test_class_distribution_and_positive_rows(spark, monkeypatch):
     assert sorted(r.label for r in positive) == [-1] * 4 + [0] * 3 + [1] * 3
     parts = [r.split for r in positive]
     assert (parts.count("test"), parts.count("validation"), parts.count("train")) == (2, 2, 6)
+
+
+def test_bucket_that_spans_batches_keeps_its_medians():
+    """Readings reach a task in batches that may end inside a bucket."""
+    rng = np.random.default_rng(3)
+    sizes = [3, 130_000, 1, 60_000, 2]
+    bucket = np.repeat(np.arange(len(sizes)), sizes)
+    x, label = rng.normal(size=len(bucket)), rng.integers(0, 3, len(bucket))
+    table = pa.table({"series_id": pa.array(["a"] * len(bucket)), "bucket_start": bucket, "x": pa.array(x, mask=rng.random(len(x)) < 0.1), "label": label})
+    batches = bucket_values(["x"], True)(iter(table.to_batches(max_chunksize=9_000)))
+    got = pa.Table.from_batches(batches).to_pylist()
+    assert [r["n_readings"] for r in got] == sizes and [r["bucket_start"] for r in got] == list(range(5))
+    for i, r in enumerate(got):
+        own = table.filter(pa.array(bucket == i)).column("x").drop_null().to_numpy()
+        assert r["x"] == (np.median(own) if len(own) else None)
+        assert r["label"] == np.bincount(label[bucket == i]).argmax()
