@@ -8,7 +8,7 @@ from wearcast.config import FeatureSpec
 from wearcast.ml import stages as S
 from wearcast.ml import extra_trees
 from wearcast.ml.extra_trees import ExtraTreesClassifier
-from wearcast.ml.forest import RandomForest
+from wearcast.ml.forest import RandomForest, grow_tree
 from wearcast.ml.importance import dealt_anew, stage_importance
 from wearcast.operators import sampling
 from wearcast.plans import models
@@ -249,3 +249,32 @@ def test_footprint_without_a_trained_cohort(spark, planted, monkeypatch, tmp_pat
     out = str(tmp_path / "fitted")
     assert models.fit_two_stage(spark, "", out).where("binary_model = ''").count() == 1
     assert models.model_footprint(spark, "", out).count() == 0
+
+
+def test_forest_takes_the_cut_that_leaves_the_purest_halves():
+    """A level's nodes are split together; each must get the cut that a search of its own finds."""
+    rng = np.random.default_rng(5)
+    bins, y = rng.integers(0, 9, (3, 400)).astype(np.uint8), rng.integers(0, 3, 400)
+    y = np.where(bins[1] > 5, 2, np.where(bins[2] > 3, 1, y))
+    feature, cut, left, right, _ = grow_tree(bins, y, np.ones(400), [np.arange(8.0)] * 3, 0, 3, 3, 4, 1, 42)
+    drawn = np.random.default_rng([42, 0]).poisson(1.0, 400)
+
+    def purity(inside, j, at):
+        halves = [np.bincount(y[h], weights=drawn[h], minlength=3) for h in (inside & (bins[j] <= at), inside & (bins[j] > at))]
+        return sum((h * h).sum() / h.sum() for h in halves) if all(h.sum() for h in halves) else -1
+
+    todo, n_splits = [(0, drawn > 0)], 0
+    while todo:
+        node, inside = todo.pop()
+        if feature[node] >= 0:
+            best = max(purity(inside, j, at) for j in range(3) for at in range(8))
+            assert np.isclose(purity(inside, feature[node], cut[node]), best)
+            is_left = bins[feature[node]] <= cut[node]
+            todo += [(left[node], inside & is_left), (right[node], inside & ~is_left)]
+            n_splits += 1
+    assert n_splits > 5
+
+
+def test_rows_are_scored_by_a_tree_without_splits():
+    leaf = {"feature": np.array([-1]), "cut": np.zeros(1), "left": np.zeros(1, dtype=int), "right": np.zeros(1, dtype=int), "shares": np.array([0.25, 0.75])}
+    assert extra_trees.forest_shares([leaf, leaf], 2, np.zeros((3000, 4))).tolist() == [[0.5, 1.5]] * 3000
