@@ -256,7 +256,7 @@ def test_forest_takes_the_cut_that_leaves_the_purest_halves():
     rng = np.random.default_rng(5)
     bins, y = rng.integers(0, 9, (3, 400)).astype(np.uint8), rng.integers(0, 3, 400)
     y = np.where(bins[1] > 5, 2, np.where(bins[2] > 3, 1, y))
-    feature, cut, left, right, _ = grow_tree(bins, y, np.ones(400), [np.arange(8.0)] * 3, 0, 3, 3, 4, 1, 42)
+    feature, cut, left, right, _ = grow_tree(bins, y, np.ones(400), [np.arange(8.0)] * 3, 0, 3, 3, 7, 1, 42)
     drawn = np.random.default_rng([42, 0]).poisson(1.0, 400)
 
     def purity(inside, j, at):
