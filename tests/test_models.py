@@ -278,3 +278,19 @@ def test_forest_takes_the_cut_that_leaves_the_purest_halves():
 def test_rows_are_scored_by_a_tree_without_splits():
     leaf = {"feature": np.array([-1]), "cut": np.zeros(1), "left": np.zeros(1, dtype=int), "right": np.zeros(1, dtype=int), "shares": np.array([0.25, 0.75])}
     assert extra_trees.forest_shares([leaf, leaf], 2, np.zeros((3000, 4))).tolist() == [[0.5, 1.5]] * 3000
+
+
+def test_training_rows_lie_in_few_partitions(spark, planted, monkeypatch):
+    """Each level of a tree starts a task on every partition, so a small table must not keep all shuffle partitions."""
+    feats, seen, train = planted.drop("split"), [], models.train_two_stage
+    monkeypatch.setattr(models, "features", lambda *a: feats)
+    monkeypatch.setattr(models, "train_two_stage", lambda split, *a, **k: seen.append((split.rdd.getNumPartitions(), split.count())) or train(split, *a, **k))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 60)
+    try:
+        assert models.split_features(spark, "").rdd.getNumPartitions() < 20
+        trained, scores = models._cohort_fits(spark, feats, FeatureSpec(), "run", feats.count() // 3, ("random_forest",), None, SMALL)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(trained) > 1 and all(n < 20 for n, _ in seen) and sum(rows for _, rows in seen) == feats.count()
+    assert scores.select("cohort").distinct().count() == len(trained)
