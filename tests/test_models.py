@@ -1,5 +1,7 @@
 """Model checks on a planted signal: quality floor, reload, determinism."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -294,3 +296,10 @@ def test_training_rows_lie_in_few_partitions(spark, planted, monkeypatch):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len(trained) > 1 and all(n < 20 for n, _ in seen) and sum(rows for _, rows in seen) == feats.count()
     assert scores.select("cohort").distinct().count() == len(trained)
+
+
+def test_split_kinds_are_trained_side_by_side(planted, monkeypatch):
+    """Each kind waits until the other has begun, too."""
+    both, compare = threading.Barrier(2, timeout=60), models._compare_selection
+    monkeypatch.setattr(models, "_compare_selection", lambda *a: both.wait() and None or compare(*a))
+    assert models.compare_splits(planted.drop("split"), ("random_forest",), SMALL).count() == 4
