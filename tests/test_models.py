@@ -298,6 +298,17 @@ def test_training_rows_lie_in_few_partitions(spark, planted, monkeypatch):
     assert scores.select("cohort").distinct().count() == len(trained)
 
 
+def test_second_stage_scores_only_rows_that_the_gate_lets_through(spark, planted):
+    gate = S.fit_gate(planted, FEATS, "decision_tree", SMALL["decision_tree"])
+    refiner = S.fit_refiner(planted, FEATS, "extra_trees", SMALL["extra_trees"])
+    got = S.TwoStageModel(gate, refiner).transform(planted)
+    every = {(r.series_id, r.ts): r.refiner_class for r in refiner.predict(planted).collect()}
+    rows = got.collect()
+    assert len(rows) == len(every) and {r.gate_fires for r in rows} == {True, False}
+    for r in rows:
+        assert (r.refiner_class, r.prediction) == ((every[r.series_id, r.ts],) * 2 if r.gate_fires else (None, 13))
+
+
 def test_split_kinds_are_trained_side_by_side(planted, monkeypatch):
     """Each kind waits until the other has begun, too."""
     both, compare = threading.Barrier(2, timeout=60), models._compare_selection
