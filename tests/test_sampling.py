@@ -3,6 +3,7 @@
 import math
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wearcast.operators import sampling
@@ -94,3 +95,13 @@ def test_cohorts_equal_a_fold_in_series_order(spark):
 
 def test_no_series_no_cohorts(spark):
     assert sampling.assign_cohorts(spark.createDataFrame([], "series_id string")).count() == 0
+
+
+def test_sample_computes_only_the_rows_of_its_series(spark):
+    """Series are chosen first, so rows of others are left out before windows over a series are taken."""
+    numbered = rows(spark).withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("series_id")))
+    sample = sampling.sample_series(numbered, 2)
+    plan = sample._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.index("Window") < plan.index("Filter")
+    assert sample.select("series_id").distinct().count() == 2
+    assert sample.where("n not in (14, 15)").count() == 0 and sample.count() == sum(r.n for r in sample.select("series_id", "n").distinct().collect())
