@@ -3,10 +3,12 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wearcast.operators import sampling
+from wearcast.plans import features
 
 
 def rows(spark, n=100, pos=20):
@@ -105,3 +107,12 @@ def test_sample_computes_only_the_rows_of_its_series(spark):
     assert "Join" not in plan and plan.index("Window") < plan.index("Filter")
     assert sample.select("series_id").distinct().count() == 2
     assert sample.where("n not in (14, 15)").count() == 0 and sample.count() == sum(r.n for r in sample.select("series_id", "n").distinct().collect())
+
+
+@pytest.mark.parametrize("query", [features.stratified_split, features.training_class_weights, features.positive_training_rows])
+def test_splits_store_no_feature_columns(spark, monkeypatch, query):
+    wide, stored, split = rows(spark).withColumns({"label": F.lit(13) - F.col("binary_label"), "acc_x": F.lit(0.5)}), [], sampling.stratified_split
+    monkeypatch.setattr(features, "features", lambda *a: wide)
+    monkeypatch.setattr(sampling, "stratified_split", lambda df, seed: stored.append(df.columns) or split(df, seed))
+    assert query(spark, "").count() > 0
+    assert stored == [["series_id", "ts", "label", "binary_label"]]
