@@ -314,3 +314,15 @@ def test_split_kinds_are_trained_side_by_side(planted, monkeypatch):
     both, compare = threading.Barrier(2, timeout=60), models._compare_selection
     monkeypatch.setattr(models, "_compare_selection", lambda *a: both.wait() and None or compare(*a))
     assert models.compare_splits(planted.drop("split"), ("random_forest",), SMALL).count() == 4
+
+
+def test_tuning_rows_lie_in_few_partitions(spark, planted, monkeypatch):
+    """All trials read the same sample again, so each would pay for every small partition."""
+    seen, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(models, "_holdout_mcc", lambda family, params, data, feats: seen.append(data.rdd.getNumPartitions()))
+    spark.conf.set("spark.sql.shuffle.partitions", 60)
+    try:
+        assert len(models.search_params(planted.drop("split"), trials=1)) == 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(seen) == 3 and max(seen) < 20
