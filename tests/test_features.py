@@ -152,3 +152,17 @@ def test_bucket_that_spans_batches_keeps_its_medians():
         own = table.filter(pa.array(bucket == i)).column("x").drop_null().to_numpy()
         assert r["x"] == (np.median(own) if len(own) else None)
         assert r["label"] == np.bincount(label[bucket == i]).argmax()
+
+
+def test_look_back_over_weeks_holds_no_window_of_a_series(spark):
+    """One reading an hour for 20 days: look-backs of 421 buckets reach over many days."""
+    from wearcast.operators.features import complete_rows_by_config
+
+    rows = [("a", EPOCH + dt.timedelta(days=20000, hours=i), None if i == 100 else 1.0) for i in range(480)]
+    df = spark.createDataFrame(rows, "series_id string, ts timestamp, acc_x double")
+    found = complete_rows_by_config(df, ("0.5Hz",), (15,), ("acc_x",))
+    offsets, _ = lag_offsets(15, 0.5, 1)
+    complete = [i for i in range(max(offsets), 480) if all(i - k != 100 for k in (0, *offsets))]
+    assert [tuple(r) for r in found.collect()] == [("0.5Hz", 15, "a", 480, len(complete), max(offsets))]
+    assert 0 < len(complete) < 480 - max(offsets)
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
